@@ -15,40 +15,57 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 _CHUNK = "_chunk"
-_LOCAL = "_local"
 
 
 def _order(cols: list) -> list[Column]:
     return [c if isinstance(c, Column) else F.col(c) for c in cols]
 
 
-def running_total(df: DataFrame, keys: list[str], order: list, weight: Column | None = None,
-                  out: str = "running", partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` (1 by default) over the rows of the
-    same ``keys`` up to and including this one in ``order``.
+def running_totals(df: DataFrame, keys: list[str], order: list, weights: dict[str, Column],
+                   partitions: int | None = None) -> DataFrame:
+    """Add one column per entry of ``weights``: the sum of that weight over
+    the rows of the same ``keys`` up to and including this one in ``order``.
 
     ``order`` must make rows of one key distinct, or ties are broken
     arbitrarily. The result keeps every input row.
     """
-    weight = F.lit(1).cast("long") if weight is None else weight.cast("long")
     order_cols = _order(order)
     key_cols = [F.col(k) for k in keys]
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunked = (df.withColumn("_w", weight)
-               .repartitionByRange(n, *key_cols, *order_cols)
+    names = list(weights)
+    tmp = {name: f"_w_{i}" for i, name in enumerate(names)}
+    chunked = df
+    for name in names:
+        chunked = chunked.withColumn(tmp[name], weights[name].cast("long"))
+    chunked = (chunked.repartitionByRange(n, *key_cols, *order_cols)
                .withColumn(_CHUNK, F.spark_partition_id()))
     within = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = chunked.withColumn(_LOCAL, F.sum("_w").over(within))
-    totals = chunked.groupBy(*keys, _CHUNK).agg(F.sum("_w").alias("_chunk_total"))
+    local = chunked
+    for name in names:
+        local = local.withColumn(f"{tmp[name]}_l", F.sum(tmp[name]).over(within))
+    totals = chunked.groupBy(*keys, _CHUNK).agg(
+        *[F.sum(tmp[name]).alias(f"{tmp[name]}_t") for name in names])
     before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.withColumn(
-        "_offset", F.coalesce(F.sum("_chunk_total").over(before), F.lit(0).cast("long")))
-    return (local.join(offsets.select(*keys, _CHUNK, "_offset"), [*keys, _CHUNK], "inner")
-            .withColumn(out, F.col("_offset") + F.col(_LOCAL))
-            .drop("_w", _CHUNK, _LOCAL, "_offset"))
+    for name in names:
+        totals = totals.withColumn(f"{tmp[name]}_o", F.coalesce(
+            F.sum(f"{tmp[name]}_t").over(before), F.lit(0).cast("long")))
+    offsets = totals.select(*keys, _CHUNK, *[f"{tmp[name]}_o" for name in names])
+    out = local.join(offsets, [*keys, _CHUNK], "inner")
+    for name in names:
+        out = out.withColumn(name, F.col(f"{tmp[name]}_o") + F.col(f"{tmp[name]}_l"))
+    drop = [_CHUNK] + [f"{tmp[n_]}{sfx}" for n_ in names for sfx in ("", "_l", "_o")]
+    return out.drop(*drop)
+
+
+def running_total(df: DataFrame, keys: list[str], order: list, weight: Column | None = None,
+                  out: str = "running", partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` (1 by default) over the rows of the
+    same ``keys`` up to and including this one in ``order``."""
+    weight = F.lit(1) if weight is None else weight
+    return running_totals(df, keys, order, {out: weight}, partitions)
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list, out: str = "rank",

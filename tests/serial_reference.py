@@ -1,0 +1,92 @@
+"""Plain one-at-a-time loops over pandas rows: the definition of the serial
+rule jobs, written independently of the Spark plans they check."""
+
+from __future__ import annotations
+
+import json
+import re
+
+import pandas as pd
+
+LOWER_UUID = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}")
+
+
+def load(root: str, name: str) -> pd.DataFrame:
+    return pd.read_parquet(f"{root}/{name}.parquet")
+
+
+def parse_body(text):
+    if text is None:
+        return None
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def commands(root: str, method: str, route: str) -> list[dict]:
+    req = load(root, "api_requests")
+    req = req[(req.method == method) & (req.route == route)].drop_duplicates("cmd_id")
+    req = req.sort_values(["ts", "cmd_id"])
+    return [r._asdict() for r in req.itertuples(index=False)]
+
+
+def none(v):
+    return None if v is None or (isinstance(v, float) and v != v) or v is pd.NaT else v
+
+
+def admit(root: str, serial: bool) -> dict[int, str | None]:
+    confs = load(root, "conferences").drop_duplicates("id").set_index("id")
+    users = set(load(root, "users").id)
+    regs = load(root, "registrations")[["user_id", "conference_id"]].drop_duplicates()
+    pairs = set(map(tuple, regs.values))
+    count = regs.groupby("conference_id").size().to_dict()
+    by_user: dict[str, set] = {}
+    for u, c in pairs:
+        by_user.setdefault(u, set()).add(c)
+    out = {}
+    for r in commands(root, "POST", "/api/v1/registrations"):
+        code = None
+        user, ts = none(r["requester_id"]), r["ts"]
+        body = parse_body(none(r["body"]))
+        cid = body.get("conference_id") if body is not None else None
+        conf = confs.loc[cid] if isinstance(cid, str) and cid in confs.index else None
+        live = conf is not None and pd.isna(conf.deleted_at) and conf.host_id in users
+        if user is None:
+            code = "NO_BEARER_TOKEN"
+        elif none(r["token_expires_at"]) is not None and r["token_expires_at"] < ts:
+            code = "INVALID_BEARER_TOKEN"
+        elif r["requester_role"] != "user":
+            code = "FORBIDDEN_ROLE"
+        elif body is None or (cid is not None and not isinstance(cid, str)):
+            code = "FAIL_PARSE_REQUEST"
+        elif cid is None or not LOWER_UUID.fullmatch(cid):
+            code = "VALIDATION_ERROR"
+        elif not live:
+            code = "NOT_FOUND"
+        elif conf.status != "approved" and user != conf.host_id:
+            code = "FORBIDDEN_USER"
+        elif user == conf.host_id:
+            code = "HOST_CANNOT_REGISTER"
+        elif conf.ends_at < ts:
+            code = "CONFERENCE_ENDED"
+        elif (user, cid) in pairs:
+            code = "USER_ALREADY_REGISTERED_TO_CONFERENCE"
+        elif count.get(cid, 0) >= conf.seats:
+            code = "CONFERENCE_FULL"
+        else:
+            for other in by_user.get(user, ()):
+                if other == cid or other not in confs.index:
+                    continue
+                o = confs.loc[other]
+                if pd.isna(o.deleted_at) and o.starts_at <= conf.ends_at \
+                        and o.ends_at >= conf.starts_at:
+                    code = "CONFLICTING_REGISTRATIONS"
+                    break
+        out[r["cmd_id"]] = code
+        if code is None and serial:
+            pairs.add((user, cid))
+            count[cid] = count.get(cid, 0) + 1
+            by_user.setdefault(user, set()).add(cid)
+    return out
