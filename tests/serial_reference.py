@@ -90,3 +90,197 @@ def admit(root: str, serial: bool) -> dict[int, str | None]:
             count[cid] = count.get(cid, 0) + 1
             by_user.setdefault(user, set()).add(cid)
     return out
+
+
+UUID_ANY = re.compile(r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}")
+RFC3339 = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})")
+
+
+def token_code(r, roles):
+    if none(r["requester_id"]) is None:
+        return "NO_BEARER_TOKEN"
+    if none(r["token_expires_at"]) is not None and r["token_expires_at"] < r["ts"]:
+        return "INVALID_BEARER_TOKEN"
+    if roles is not None and r["requester_role"] not in roles:
+        return "FORBIDDEN_ROLE"
+    return None
+
+
+def parse_time(text):
+    if not isinstance(text, str) or not RFC3339.fullmatch(text):
+        return None
+    frac = ""
+    main, _, rest = text.partition(".")
+    if rest:
+        digits = re.match(r"\d+", rest).group(0)
+        frac, tz = digits[:6].ljust(6, "0"), rest[len(digits):]
+    else:
+        main, tz = text[:19], text[19:]
+    try:
+        value = pd.Timestamp(main + ("." + frac if frac else "") + ("+00:00" if tz == "Z" else tz))
+    except ValueError:
+        return None
+    return value.tz_convert("UTC")
+
+
+def conferences(root):
+    return {r.id: r._asdict() for r in load(root, "conferences").drop_duplicates("id")
+            .itertuples(index=False)}
+
+
+def delete_conferences(root):
+    confs = conferences(root)
+    out = {}
+    for r in commands(root, "DELETE", "/api/v1/conferences/:id"):
+        code = token_code(r, {"user", "event_coordinator"})
+        t = _segment(r, 4)
+        c = confs.get(t.lower()) if code is None and t and UUID_ANY.fullmatch(t) else None
+        if code is None and not (t and UUID_ANY.fullmatch(t)):
+            code = "FAIL_PARSE_REQUEST"
+        elif code is None and (c is None or none(c["deleted_at"]) is not None):
+            code = "NOT_FOUND"
+        elif code is None and r["requester_role"] == "user" and r["requester_id"] != c["host_id"]:
+            code = "FORBIDDEN_USER"
+        if code is None:
+            c["deleted_at"] = r["ts"]
+        out[r["cmd_id"]] = code
+    return out
+
+
+def _segment(r, index):
+    parts = r["path"].split("/")
+    return parts[index] if len(parts) > index else None
+
+
+def _overlaps_approved(confs, s, e, exclude=None):
+    for c in confs.values():
+        if c["id"] != exclude and c["status"] == "approved" and none(c["deleted_at"]) is None \
+                and c["starts_at"] < e and c["ends_at"] > s:
+            return True
+    return False
+
+
+def _text_fails(body, name, lo, hi, required):
+    v = body.get(name)
+    if v is None or v == "":
+        return required
+    return not (lo <= len(v) <= hi)
+
+
+def submit_proposals(root):
+    confs = conferences(root)
+    out = {}
+    texts = [("title", 3, 100), ("description", 3, 1000), ("speaker_name", 3, 100),
+             ("speaker_title", 3, 100), ("target_audience", 3, 255)]
+    for r in commands(root, "POST", "/api/v1/conferences"):
+        code = token_code(r, {"user"})
+        body = parse_body(none(r["body"]))
+        if code is None:
+            strs = [n for n, _, _ in texts] + ["prerequisites", "starts_at", "ends_at"]
+            seats = body.get("seats") if body is not None else None
+            if body is None or any(body.get(n) is not None and not isinstance(body.get(n), str)
+                                   for n in strs) or \
+                    (seats is not None and (isinstance(seats, bool) or not isinstance(seats, int))):
+                code = "FAIL_PARSE_REQUEST"
+        if code is None:
+            s, e = parse_time(body.get("starts_at")), parse_time(body.get("ends_at"))
+            bad = any(_text_fails(body, n, lo, hi, True) for n, lo, hi in texts)
+            bad = bad or len(body.get("prerequisites") or "") > 255
+            bad = bad or not body.get("seats") or body["seats"] < 1 or s is None or e is None
+            if bad:
+                code = "VALIDATION_ERROR"
+        if code is None:
+            host = r["requester_id"]
+            if any(c["host_id"] == host and c["status"] == "pending"
+                   and none(c["deleted_at"]) is None and c["ends_at"] > r["ts"]
+                   for c in confs.values()):
+                code = "USER_HAS_ACTIVE_PROPOSAL"
+            elif _overlaps_approved(confs, s, e):
+                code = "TIME_WINDOW_CONFLICT"
+            elif s < r["ts"]:
+                code = "TIME_ALREADY_PASSED"
+            elif e < s:
+                code = "END_TIME_BEFORE_START"
+        if code is None:
+            confs[f"new-{r['cmd_id']}"] = dict(id=f"new-{r['cmd_id']}", host_id=r["requester_id"],
+                                              status="pending", starts_at=s, ends_at=e,
+                                              deleted_at=None)
+        out[r["cmd_id"]] = code
+    return out
+
+
+def edit_proposals(root):
+    confs = conferences(root)
+    out = {}
+    texts = [("title", 3, 100), ("description", 3, 1000), ("speaker_name", 3, 100),
+             ("speaker_title", 3, 100), ("target_audience", 3, 255)]
+    for r in commands(root, "PATCH", "/api/v1/conferences/:id"):
+        code = token_code(r, {"user"})
+        body = parse_body(none(r["body"]))
+        t = _segment(r, 4)
+        strs = [n for n, _, _ in texts] + ["prerequisites", "starts_at", "ends_at"]
+        if code is None and (not (t and UUID_ANY.fullmatch(t)) or body is None or any(
+                body.get(n) is not None and not isinstance(body.get(n), str) for n in strs)):
+            code = "FAIL_PARSE_REQUEST"
+        if code is None:
+            bad = any(_text_fails(body, n, lo, hi, False) for n, lo, hi in texts)
+            bad = bad or len(body.get("prerequisites") or "") > 255
+            for n in ("starts_at", "ends_at"):
+                if body.get(n) not in (None, "") and parse_time(body[n]) is None:
+                    bad = True
+            if bad:
+                code = "VALIDATION_ERROR"
+        c = confs.get(t.lower()) if code is None else None
+        if code is None and (c is None or none(c["deleted_at"]) is not None):
+            code = "NOT_FOUND"
+        elif code is None and r["requester_id"] != c["host_id"]:
+            code = "FORBIDDEN_USER"
+        elif code is None and c["ends_at"] < r["ts"]:
+            code = "UPDATE_PAST_CONFERENCE"
+        elif code is None and c["status"] != "pending":
+            code = "UPDATE_NOT_PENDING_CONFERENCE"
+        s = e = None
+        if code is None:
+            gs, ge = parse_time(body.get("starts_at")), parse_time(body.get("ends_at"))
+            if gs is not None or ge is not None:
+                s = gs if gs is not None else c["starts_at"]
+                e = ge if ge is not None else c["ends_at"]
+                if s < r["ts"]:
+                    code = "TIME_ALREADY_PASSED"
+                elif e < s:
+                    code = "END_TIME_BEFORE_START"
+                elif _overlaps_approved(confs, s, e, exclude=c["id"]):
+                    code = "TIME_WINDOW_CONFLICT"
+        if code is None and s is not None:
+            c["starts_at"], c["ends_at"] = s, e
+        out[r["cmd_id"]] = code
+    return out
+
+
+def review_proposals(root):
+    confs = conferences(root)
+    out = {}
+    for r in commands(root, "PATCH", "/api/v1/conferences/:id/status"):
+        code = token_code(r, {"event_coordinator"})
+        body = parse_body(none(r["body"]))
+        t = _segment(r, 4)
+        if code is None and (not (t and UUID_ANY.fullmatch(t)) or body is None or (
+                body.get("status") is not None and not isinstance(body.get("status"), str))):
+            code = "FAIL_PARSE_REQUEST"
+        new = body.get("status") if body is not None else None
+        if code is None and new not in ("pending", "approved", "rejected"):
+            code = "VALIDATION_ERROR"
+        c = confs.get(t.lower()) if code is None else None
+        if code is None and (c is None or none(c["deleted_at"]) is not None):
+            code = "NOT_FOUND"
+        elif code is None and c["status"] != "pending":
+            code = "UPDATE_NOT_PENDING_CONFERENCE"
+        elif code is None and c["starts_at"] < r["ts"] and new != "rejected":
+            code = "UPDATE_PAST_CONFERENCE_STATUS"
+        elif code is None and new == "approved" and _overlaps_approved(
+                confs, c["starts_at"], c["ends_at"], exclude=c["id"]):
+            code = "TIME_WINDOW_CONFLICT"
+        if code is None:
+            c["status"] = new
+        out[r["cmd_id"]] = code
+    return out
