@@ -284,3 +284,113 @@ def review_proposals(root):
             c["status"] = new
         out[r["cmd_id"]] = code
     return out
+
+
+def replay_codes(root):
+    ev = load(root, "code_events").drop_duplicates("event_id").sort_values(["ts", "event_id"])
+    state, out = {}, {}
+    for r in ev.itertuples(index=False):
+        key = (r.email, r.purpose)
+        if r.action == "issue":
+            state[key] = (r.code, r.ts)
+            out[r.event_id] = "issued"
+            continue
+        cur = state.get(key)
+        ok = cur is not None and r.code == cur[0] and r.ts < cur[1] + pd.Timedelta(minutes=10)
+        out[r.event_id] = "ok" if ok else "INVALID_OTP"
+        if ok and r.action == "redeem":
+            del state[key]
+    return out
+
+
+def replay_sessions(root):
+    ev = load(root, "session_events").drop_duplicates("event_id").sort_values(["ts", "event_id"])
+    ses = load(root, "auth_sessions").drop_duplicates()
+    ses = ses[ses.user_id.notna()].sort_values(["created_at", "token"])
+    state = {r.user_id: (r.token, r.expires_at) for r in ses.itertuples(index=False)}
+    out = {}
+    for r in ev.itertuples(index=False):
+        cur = state.get(r.user_id)
+        if r.action == "login":
+            state[r.user_id] = (r.token, r.ts + pd.Timedelta(days=30))
+            outcome = "ok"
+        elif r.action == "refresh":
+            ok = cur is not None and r.token == cur[0] and cur[1] >= r.ts
+            outcome = "ok" if ok else "INVALID_REFRESH_TOKEN"
+        else:
+            outcome = "ok" if cur is not None else "INVALID_BEARER_TOKEN"
+            state.pop(r.user_id, None)
+        after = state.get(r.user_id)
+        out[r.event_id] = (outcome, None if after is None else after[1].tz_convert("UTC")
+                           .tz_localize(None).to_pydatetime())
+    return out
+
+
+def accept_feedback(root):
+    confs = conferences(root)
+    users = set(load(root, "users").id)
+    regs = set(map(tuple, load(root, "registrations")[["user_id", "conference_id"]].values))
+    given = set(map(tuple, load(root, "feedbacks")[["user_id", "conference_id"]].values))
+    out = {}
+    for r in commands(root, "POST", "/api/v1/feedbacks"):
+        code = token_code(r, {"user"})
+        body = parse_body(none(r["body"]))
+        if code is None and (body is None or any(
+                body.get(n) is not None and not isinstance(body.get(n), str)
+                for n in ("conference_id", "comment"))):
+            code = "FAIL_PARSE_REQUEST"
+        cid = body.get("conference_id") if body else None
+        if code is None and (not cid or not LOWER_UUID.fullmatch(cid)
+                             or _text_fails(body, "comment", 3, 1000, True)):
+            code = "VALIDATION_ERROR"
+        user = r["requester_id"]
+        c = confs.get(cid) if code is None else None
+        if code is None and (user, cid) not in regs:
+            code = "USER_NOT_REGISTERED_TO_CONFERENCE"
+        elif code is None and (user, cid) in given:
+            code = "FEEDBACK_ALREADY_GIVEN"
+        elif code is None and (c is None or none(c["deleted_at"]) is not None
+                               or c["host_id"] not in users):
+            code = "NOT_FOUND"
+        elif code is None and c["status"] != "approved" and user != c["host_id"]:
+            code = "FORBIDDEN_USER"
+        elif code is None and user == c["host_id"]:
+            code = "HOST_CANNOT_GIVE_FEEDBACK"
+        elif code is None and c["ends_at"] > r["ts"]:
+            code = "CONFERENCE_NOT_ENDED"
+        if code is None:
+            given.add((user, cid))
+        out[r["cmd_id"]] = code
+    return out
+
+
+def remove_users(root):
+    live = {u for u, d in load(root, "users")[["id", "deleted_at"]].values if pd.isna(d)}
+    out = {}
+    for r in commands(root, "DELETE", "/api/v1/users/:id"):
+        code = token_code(r, {"admin"})
+        t = _segment(r, 4)
+        if code is None and not (t and UUID_ANY.fullmatch(t)):
+            code = "FAIL_PARSE_REQUEST"
+        elif code is None and t.lower() not in live:
+            code = "NOT_FOUND"
+        if code is None:
+            live.discard(t.lower())
+        out[r["cmd_id"]] = code
+    return out
+
+
+def record_logouts(root):
+    holders = set(load(root, "auth_sessions").user_id.dropna())
+    out = {}
+    for r in commands(root, "POST", "/api/v1/auth/logout"):
+        if none(r["requester_id"]) is None:
+            code = "NO_BEARER_TOKEN"
+        elif (none(r["token_expires_at"]) is not None and r["token_expires_at"] < r["ts"]) \
+                or r["requester_id"] not in holders:
+            code = "INVALID_BEARER_TOKEN"
+        else:
+            code = None
+            holders.discard(r["requester_id"])
+        out[r["cmd_id"]] = code
+    return out
