@@ -33,3 +33,8 @@ def test_directory_listings(spark, medium):
                 directory.FEEDBACK_WITH_AUTHORS_SQL)
     assert_same(directory.public_profiles_job(spark, medium), medium,
                 directory.PUBLIC_PROFILES_SQL)
+
+
+def test_profiles_match_sql(spark, medium):
+    from seatwise.plans import profiles
+    assert_same(profiles.profiles_job(spark, medium), medium, profiles.PROFILES_SQL)
