@@ -96,8 +96,13 @@ def parse_commands(requests: DataFrame) -> DataFrame:
     token_expires_at, fields (map of member or query values), error_code
     (FAIL_PARSE_REQUEST when a present body is not exactly one JSON object).
     """
+    return decode_requests(requests.dropDuplicates(["cmd_id"]))
+
+
+def decode_requests(requests: DataFrame) -> DataFrame:
+    """The typed columns of :func:`parse_commands`, row by row."""
     fields = decode_fields(F.col("body"), F.col("query"))
-    return (requests.dropDuplicates(["cmd_id"])
+    return (requests
             .select("cmd_id", "ts",
                     action(F.col("method"), F.col("route")).alias("action"),
                     route_segment(F.col("route"), F.col("path")).alias("target_id"),

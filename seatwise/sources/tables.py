@@ -99,10 +99,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table read as a file stream, in file order."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("basePath", root)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name))
+    # A one-file glob: the file source treats a plain path as its own base
+    # folder, and a single file is not a folder.
+    path = table_path(root, name)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
 class Tables:
