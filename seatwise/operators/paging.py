@@ -109,39 +109,33 @@ def seek_pages(requests: DataFrame, candidates: DataFrame, group: list[str],
     return rows, envelopes
 
 
-def window_pages(pairs: DataFrame, requests: DataFrame, sort_cols: list[str], id_col: str,
+def window_pages(pairs: DataFrame, requests: DataFrame, id_col: str,
                  max_limit: int = MAX_PAGE) -> tuple[DataFrame, DataFrame]:
     """Pages from request-candidate pairs already filtered to the cursor side.
 
-    ``pairs``: ``cmd_id``, ``limit``, ``_descending`` (listing order),
-    ``_backward`` (a before-cursor page), the ``sort_cols`` and payload.
-    ``requests``: ``cmd_id`` of every answered request, so that requests with
-    no candidates still get an empty envelope. Returns ``(rows, envelopes)``.
+    ``pairs``: ``cmd_id``, ``limit``, ``_backward`` (a before-cursor page),
+    ``_seek`` (a long that grows moving away from the cursor, so the rows
+    nearest the cursor come first) and payload. ``requests``: ``cmd_id`` of
+    every answered request, so that requests with no candidates still get an
+    empty envelope. Returns ``(rows, envelopes)``; ranks follow the listing
+    order, which for a backward page is the reverse of the seek order.
     """
-    parts = []
-    for seek_desc in (False, True):
-        # The rows nearest the cursor come first in the seek order: listing
-        # order for forward pages, its reverse for backward ones.
-        subset = pairs.where((F.col("_descending") != F.col("_backward")) == F.lit(seek_desc))
-        order = [F.col(c).desc() if seek_desc else F.col(c).asc() for c in sort_cols]
-        parts.append(subset.withColumn("_rn", F.row_number().over(
-            Window.partitionBy("cmd_id").orderBy(*order))).where(F.col("_rn") <= max_limit + 1))
-    near = parts[0].unionByName(parts[1]).where(F.col("_rn") <= F.col("limit") + 1)
-    stats = near.groupBy("cmd_id").agg(F.max("_rn").alias("_found"),
-                                       F.first("limit").alias("_limit"))
-    rows = (near.join(stats, "cmd_id")
-            .where(F.col("_rn") <= F.col("_limit"))
-            .withColumn("_n", F.least(F.col("_found"), F.col("_limit")))
+    seek = Window.partitionBy("cmd_id").orderBy("_seek")
+    whole = Window.partitionBy("cmd_id")
+    near = (pairs.withColumn("_rn", F.row_number().over(seek))
+            .where(F.col("_rn") <= max_limit + 1)
+            .where(F.col("_rn") <= F.col("limit") + 1)
+            .withColumn("_found", F.max("_rn").over(whole)))
+    rows = (near.where(F.col("_rn") <= F.col("limit"))
+            .withColumn("_n", F.least(F.col("_found"), F.col("limit")))
             .withColumn("rank", F.when(F.col("_backward"), F.col("_n") - F.col("_rn") + 1)
-                        .otherwise(F.col("_rn")).cast("int"))
-            .drop("_rn", "_n", "_found", "_limit"))
-    ends = rows.groupBy("cmd_id").agg(F.min_by(id_col, "rank").alias("first_id"),
+                        .otherwise(F.col("_rn")).cast("int")))
+    ends = rows.groupBy("cmd_id").agg(F.first("_n").alias("_n"),
+                                      F.max(F.col("_found") > F.col("limit")).alias("_more"),
+                                      F.min_by(id_col, "rank").alias("first_id"),
                                       F.max_by(id_col, "rank").alias("last_id"))
-    envelopes = (requests.select("cmd_id").join(stats, "cmd_id", "left")
-                 .join(ends, "cmd_id", "left")
-                 .select("cmd_id",
-                         F.coalesce(F.least(F.col("_found"), F.col("_limit")), F.lit(0))
-                         .cast("int").alias("n_rows"),
-                         F.coalesce(F.col("_found") > F.col("_limit"), F.lit(False)).alias("has_more"),
+    envelopes = (requests.select("cmd_id").join(ends, "cmd_id", "left")
+                 .select("cmd_id", F.coalesce("_n", F.lit(0)).cast("int").alias("n_rows"),
+                         F.coalesce("_more", F.lit(False)).alias("has_more"),
                          "first_id", "last_id"))
-    return rows, envelopes
+    return rows.drop("_rn", "_n", "_found"), envelopes

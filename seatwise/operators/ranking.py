@@ -2,10 +2,13 @@
 
 A window partitioned by a key sends every row of that key to one task, so a
 key holding a third of all rows becomes a third of the job on one core. Here
-the rows are range-partitioned on (key, order) instead: Spark samples the
-data, so a hot key is cut into several contiguous chunks. Each chunk is
-counted in its own task, and a small table of per-chunk totals, at most one
-row per (key, chunk), supplies the offset every chunk starts from.
+each key is cut into chunks by an order-preserving function of the first
+order column: the second of a timestamp, a prefix of a text, a range of a
+number. Each (key, chunk) is counted in its own window partition, and a
+small table of per-chunk totals, one row per (key, chunk), supplies the
+offset every chunk starts from. Chunks are a function of the data alone, so
+every consumer and every retry agrees on them; for a hot key their number is
+bounded by the time span (or the id space), not by the row count.
 """
 
 from __future__ import annotations
@@ -13,33 +16,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql import types as T
 
 _CHUNK = "_chunk"
+TEXT_PREFIX = 8
+NUMBER_SPAN = 1024
 
 
 def _order(cols: list) -> list[Column]:
     return [c if isinstance(c, Column) else F.col(c) for c in cols]
 
 
-def running_totals(df: DataFrame, keys: list[str], order: list, weights: dict[str, Column],
-                   partitions: int | None = None) -> DataFrame:
+def order_chunk(df: DataFrame, first: str) -> Column:
+    """An order-preserving coarse bucket of column ``first``."""
+    dtype = df.schema[first].dataType
+    col = F.col(first)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_seconds(col) if isinstance(dtype, T.TimestampType) else \
+            F.unix_seconds(col.cast("timestamp"))
+    if isinstance(dtype, T.StringType):
+        return F.substring(col, 1, TEXT_PREFIX)
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return F.floor(col / NUMBER_SPAN)
+    return F.lit(0)
+
+
+def running_totals(df: DataFrame, keys: list[str], order: list[str],
+                   weights: dict[str, Column]) -> DataFrame:
     """Add one column per entry of ``weights``: the sum of that weight over
-    the rows of the same ``keys`` up to and including this one in ``order``.
+    the rows of the same ``keys`` up to and including this one in ``order``
+    (column names, ascending).
 
     ``order`` must make rows of one key distinct, or ties are broken
     arbitrarily. The result keeps every input row.
     """
     order_cols = _order(order)
-    key_cols = [F.col(k) for k in keys]
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = list(weights)
     tmp = {name: f"_w_{i}" for i, name in enumerate(names)}
-    chunked = df
+    chunked = df.withColumn(_CHUNK, order_chunk(df, order[0]))
     for name in names:
         chunked = chunked.withColumn(tmp[name], weights[name].cast("long"))
-    chunked = (chunked.repartitionByRange(n, *key_cols, *order_cols)
-               .withColumn(_CHUNK, F.spark_partition_id()))
     within = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = chunked
@@ -60,15 +76,15 @@ def running_totals(df: DataFrame, keys: list[str], order: list, weights: dict[st
     return out.drop(*drop)
 
 
-def running_total(df: DataFrame, keys: list[str], order: list, weight: Column | None = None,
-                  out: str = "running", partitions: int | None = None) -> DataFrame:
+def running_total(df: DataFrame, keys: list[str], order: list[str],
+                  weight: Column | None = None, out: str = "running") -> DataFrame:
     """Add ``out``: the sum of ``weight`` (1 by default) over the rows of the
     same ``keys`` up to and including this one in ``order``."""
     weight = F.lit(1) if weight is None else weight
-    return running_totals(df, keys, order, {out: weight}, partitions)
+    return running_totals(df, keys, order, {out: weight})
 
 
-def rank_within(df: DataFrame, keys: list[str], order: list, out: str = "rank",
-                partitions: int | None = None) -> DataFrame:
+def rank_within(df: DataFrame, keys: list[str], order: list[str],
+                out: str = "rank") -> DataFrame:
     """Row number 1, 2, ... within ``keys`` in ``order``, balanced under skew."""
-    return running_total(df, keys, order, None, out, partitions)
+    return running_total(df, keys, order, None, out)

@@ -57,7 +57,7 @@ def replay_code_events(events: DataFrame, ttl: dt.timedelta = CODE_TTL) -> DataF
 
 
 def replay_codes(code_events: DataFrame, ttl: dt.timedelta = CODE_TTL) -> DataFrame:
-    events = code_events.dropDuplicates(["event_id"])
+    events = code_events.dropDuplicates()
     return replay_code_events(events, ttl).select("event_id", "email", "purpose", "action",
                                                   "ts", "outcome")
 
@@ -107,7 +107,7 @@ def _replay_with_history(flows: DataFrame, code_events: DataFrame) -> DataFrame:
     """Replay request flows together with the recorded code events per
     (email, purpose). Request steps become issue, check and redeem events;
     event ids of requests are negative so the two sources never collide."""
-    history = (code_events.dropDuplicates(["event_id"])
+    history = (code_events.dropDuplicates()
                .select("event_id", "ts", "email", "purpose", "action", "code",
                        F.lit(None).cast("long").alias("cmd_id")))
     action = (F.when(F.col("step") == "issue", "issue")

@@ -115,7 +115,7 @@ WHERE f.deleted_at IS NULL
 
 def public_profiles(users: DataFrame) -> DataFrame:
     """Live accounts with only public columns: never email, hash or times."""
-    return live(users).select("id", "name", "role", "bio").dropDuplicates(["id"])
+    return live(users).select("id", "name", "role", "bio").dropDuplicates()
 
 
 def public_profiles_job(spark: SparkSession, root: str) -> DataFrame:

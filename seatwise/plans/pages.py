@@ -12,8 +12,9 @@ from seatwise.functions.ids import canonical_uuid, is_uuid
 from seatwise.functions.params import as_bool, as_int, bool_ok, cursor, int_ok, param, uuid_ok
 from seatwise.functions.patterns import contains_pattern
 from seatwise.functions.times import parse_rfc3339
-from seatwise.operators.paging import after_key, before_key, seek_pages, window_pages
-from seatwise.plans.common import host_names, live, seats_taken, ts_lit
+from seatwise.operators.paging import seek_pages, window_pages
+from seatwise.operators.ranking import rank_within
+from seatwise.plans.common import host_names, live, seats_taken
 from seatwise.sources.requests import FAIL_PARSE_REQUEST, query_map, requests_for, route_segment
 from seatwise.sources.tables import Tables
 
@@ -34,10 +35,17 @@ def _when(cond: Column, code: str) -> Column:
 
 
 def _page_requests(cmds: DataFrame) -> DataFrame:
-    q = query_map(F.col("query"))
-    return (cmds
-            .withColumn("_q", F.coalesce(q, F.create_map().cast("map<string,string>")))
-            .withColumn("target_id", route_segment(F.col("route"), F.col("path")))
+    """Page requests with their query map, target and paging parameters.
+
+    The map is produced by a one-row ``inline`` so it is computed once per
+    request: filters on verdicts derived from it are pushed down by the
+    optimizer, and without this boundary each pushed copy would decode the
+    query string again.
+    """
+    q = F.coalesce(query_map(F.col("query")), F.create_map().cast("map<string,string>"))
+    decoded = F.inline(F.array(F.struct(
+        q.alias("_q"), route_segment(F.col("route"), F.col("path")).alias("target_id"))))
+    return (cmds.select("*", decoded)
             .withColumn("_limit", param(F.col("_q"), "limit"))
             .withColumn("_after", param(F.col("_q"), "after_id"))
             .withColumn("_before", param(F.col("_q"), "before_id")))
@@ -69,6 +77,17 @@ def _envelopes(judged: DataFrame, envelopes: DataFrame) -> DataFrame:
                     F.when(ok, F.col("last_id")).alias("last_id")))
 
 
+def conference_positions(confs: DataFrame) -> DataFrame:
+    """Each conference's position in the two catalog orders: by (starts_at,
+    id) and by id. Cursors compare by position, and the seek key of a page
+    is one signed long. Ranking uses the skew-safe running count, so the
+    whole catalog is never sorted in one task."""
+    base = confs.select("id", "starts_at").dropDuplicates(["id"]).withColumn("_all", F.lit(0))
+    by_start = rank_within(base, ["_all"], ["starts_at", "id"], out="pos_start")
+    by_id = rank_within(base.select("id", "_all"), ["_all"], ["id"], out="pos_id")
+    return by_start.select("id", "pos_start").join(by_id.select("id", "pos_id"), "id")
+
+
 # -- rosters -----------------------------------------------------------------
 
 def roster_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
@@ -170,7 +189,8 @@ def schedule_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
     error = _first_error(*checks, _when((F.col("requester_role") == "user")
                                         & (target != F.col("requester_id")), FORBIDDEN_USER))
     judged = cmds.withColumn("error_code", error)
-    keys = confs.select(F.col("id").alias("_cursor"), F.col("starts_at").alias("_cursor_at"))
+    positions = conference_positions(confs)
+    keys = positions.select(F.col("id").alias("_cursor"), F.col("pos_start").alias("_cursor_pos"))
     ok = (judged.where(F.col("error_code").isNull())
           .select("cmd_id", "ts", target.alias("user_id"), as_int(F.col("_limit")).alias("limit"),
                   as_bool(past).alias("_past"),
@@ -183,17 +203,17 @@ def schedule_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
                                     "ends_at", "host_id"), "conference_id", "inner")
             .join(host_names(users), "host_id", "inner")
             .join(counts, "conference_id", "left")
+            .join(positions.select(F.col("id").alias("conference_id"), "pos_start"),
+                  "conference_id", "inner")
             .withColumn("seats_taken", F.coalesce("seats_taken", F.lit(0).cast("long"))))
-    key = ["starts_at", "conference_id"]
-    cursor_key = [F.col("_cursor_at"), F.col("_cursor")]
-    bound = (F.col("_cursor").isNull()
-             | (F.col("_cursor_at").isNotNull()
-                & F.when(F.col("_backward"), before_key(key, cursor_key))
-                .otherwise(after_key(key, cursor_key))))
+    seek = F.when(F.col("_backward"), -F.col("pos_start")).otherwise(F.col("pos_start"))
+    cursor_seek = F.when(F.col("_backward"), -F.col("_cursor_pos")).otherwise(F.col("_cursor_pos"))
     joined = (ok.join(mine, "user_id", "inner")
-              .where((F.col("_past") | (F.col("ends_at") > F.col("ts"))) & bound)
-              .withColumn("_descending", F.lit(False)))
-    rows, env = window_pages(joined, ok, key, "conference_id")
+              .withColumn("_seek", seek)
+              .where((F.col("_past") | (F.col("ends_at") > F.col("ts")))
+                     & (F.col("_cursor").isNull()
+                        | (F.col("_cursor_pos").isNotNull() & (F.col("_seek") > cursor_seek)))))
+    rows, env = window_pages(joined, ok, "conference_id")
     return (rows.select("cmd_id", "rank", "conference_id", "title", "starts_at", "ends_at",
                         "host_id", "host_name", "seats_taken"), _envelopes(judged, env))
 
@@ -216,7 +236,7 @@ CATALOG_STATUSES = ["pending", "approved", "rejected"]
 
 
 def catalog_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
-                  pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+                  pairs: DataFrame, _debug=False) -> tuple[DataFrame, DataFrame]:
     """Answer every catalog query: filters, row security, keyset paging.
 
     A plain user asking for a status other than approved sees only the
@@ -244,7 +264,9 @@ def catalog_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
                                         & (canonical_uuid(host) != F.col("requester_id")),
                                         FORBIDDEN_USER))
     judged = cmds.withColumn("error_code", error)
-    keys = confs.select(F.col("id").alias("_cursor"), F.col("starts_at").alias("_cursor_at"))
+    positions = conference_positions(confs)
+    keys = positions.select(F.col("id").alias("_cursor"), F.col("pos_start").alias("_c_start"),
+                            F.col("pos_id").alias("_c_id"))
     ok = (judged.where(F.col("error_code").isNull())
           .select("cmd_id", "ts", status.alias("status"),
                   F.when(plain_user, F.col("requester_id")).otherwise(canonical_uuid(host))
@@ -261,18 +283,18 @@ def catalog_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
     counts = seats_taken(pairs)
     listed = (live(confs).join(host_names(users), "host_id", "inner")
               .join(counts.withColumnRenamed("conference_id", "id"), "id", "left")
+              .join(positions, "id", "inner")
               .select(F.col("id").alias("conference_id"), "title",
                       F.col("status").alias("c_status"), "seats",
                       F.coalesce("seats_taken", F.lit(0).cast("long")).alias("seats_taken"),
-                      "starts_at", "ends_at", "host_id", "host_name"))
-    epoch = ts_lit("1970-01-01 00:00:00")
-    sort_at = F.when(F.col("_by_start"), F.col("starts_at")).otherwise(epoch)
-    cursor_at = F.when(F.col("_by_start"), F.col("_cursor_at")).otherwise(epoch)
-    key = ["_sort_at", "conference_id"]
-    cur = [F.col("_cursor_sort_at"), F.col("_cursor")]
-    beyond_asc, beyond_desc = after_key(key, cur), after_key(key, cur, descending=True)
-    beyond = F.when(F.col("_descending"), beyond_desc).otherwise(beyond_asc)
-    before = F.when(F.col("_descending"), beyond_asc).otherwise(beyond_desc)
+                      "starts_at", "ends_at", "host_id", "host_name", "pos_start", "pos_id"))
+    # Seek order runs away from the cursor: listing order for forward pages,
+    # its reverse for backward ones.
+    away = F.col("_descending") != F.col("_backward")
+    pos = F.when(F.col("_by_start"), F.col("pos_start")).otherwise(F.col("pos_id"))
+    cur = F.when(F.col("_by_start"), F.col("_c_start")).otherwise(F.col("_c_id"))
+    seek = F.when(away, -pos).otherwise(pos)
+    cursor_seek = F.when(away, -cur).otherwise(cur)
     cond = ((F.col("status") == F.col("c_status"))
             & (F.col("_host").isNull() | (F.col("host_id") == F.col("_host")))
             & (F.col("_title").isNull()
@@ -281,11 +303,12 @@ def catalog_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
             & (F.col("_s_before").isNull() | (F.col("starts_at") < F.col("_s_before")))
             & (F.col("_past") | (F.col("ends_at") > F.col("ts"))))
     joined = (ok.join(listed, cond, "inner")
-              .withColumn("_sort_at", sort_at).withColumn("_cursor_sort_at", cursor_at)
+              .withColumn("_seek", seek)
               .where(F.col("_cursor").isNull()
-                     | (F.col("_cursor_at").isNotNull()
-                        & F.when(F.col("_backward"), before).otherwise(beyond))))
-    rows, env = window_pages(joined, ok, key, "conference_id")
+                     | (cur.isNotNull() & (F.col("_seek") > cursor_seek))))
+    if _debug:
+        return ok, listed, joined
+    rows, env = window_pages(joined, ok, "conference_id")
     return (rows.select("cmd_id", "rank", "conference_id", "title",
                         F.col("c_status").alias("status"), "seats", "seats_taken", "starts_at",
                         "ends_at", "host_id", "host_name"), _envelopes(judged, env))

@@ -22,7 +22,7 @@ def profiles(requests: DataFrame, users: DataFrame) -> DataFrame:
     cmds = me.unionByName(by_id).withColumn("target_id", route_segment(F.col("route"), F.col("path")))
     wanted = F.when(F.col("_me"), F.col("requester_id")).otherwise(canonical_uuid(F.col("target_id")))
     found = live(users).select(F.col("id").alias("_id"), "name", "email", "role", "bio",
-                               "created_at", "updated_at").dropDuplicates(["_id"])
+                               "created_at", "updated_at").dropDuplicates()
     joined = cmds.withColumn("_wanted", wanted).join(found, F.col("_wanted") == F.col("_id"), "left")
     error = F.coalesce(
         token_error(F.col("requester_id"), F.col("token_expires_at"), F.col("ts")),

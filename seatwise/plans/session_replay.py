@@ -64,7 +64,7 @@ def replay_session_events(events: DataFrame, sessions: DataFrame,
 
 def replay_sessions(session_events: DataFrame, sessions: DataFrame,
                     ttl: dt.timedelta = SESSION_TTL) -> DataFrame:
-    return replay_session_events(session_events.dropDuplicates(["event_id"]), sessions, ttl)
+    return replay_session_events(session_events.dropDuplicates(), sessions, ttl)
 
 
 def replay_sessions_job(spark: SparkSession, root: str) -> DataFrame:

@@ -111,20 +111,12 @@ def stream_table(spark: SparkSession, root: str, name: str,
 class Tables:
     """Lazy access to the tables of one folder, raw or de-duplicated.
 
-    ``distinct`` follows what each table promises: rows that share a key are
-    copies, so de-duplicating on the key shuffles one column instead of all.
+    ``distinct`` removes exact repeats. Grouping on every column keeps the
+    de-duplication a hash aggregation with a partial step before the shuffle;
+    keeping one row per key with ``first`` of the other columns would fall
+    back to a sort-based aggregation for text columns.
     """
 
-    COPY_KEYS = {
-        "users": ["id"],
-        "conferences": ["id"],
-        "feedbacks": ["id"],
-        "api_requests": ["cmd_id"],
-        "code_events": ["event_id"],
-        "session_events": ["event_id"],
-        "metric_samples": ["metric", "instance", "ts"],
-    }
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -133,9 +125,7 @@ class Tables:
         return read_table(self.spark, self.root, name)
 
     def distinct(self, name: str) -> DataFrame:
-        df = self.raw(name)
-        keys = self.COPY_KEYS.get(name)
-        return df.dropDuplicates(keys) if keys else df.dropDuplicates()
+        return self.raw(name).dropDuplicates()
 
     def pairs(self) -> DataFrame:
         """Distinct (user_id, conference_id) registration pairs."""
