@@ -4,7 +4,7 @@ one envelope per request."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.auth import token_error
@@ -12,9 +12,11 @@ from seatwise.functions.ids import canonical_uuid, is_uuid
 from seatwise.functions.params import as_bool, as_int, bool_ok, cursor, int_ok, param, uuid_ok
 from seatwise.functions.patterns import contains_pattern
 from seatwise.functions.times import parse_rfc3339
-from seatwise.operators.paging import seek_pages, window_pages
+from seatwise.operators.paging import MAX_PAGE, seek_pages, window_pages
+from seatwise.operators.serial import RoundLimitExceeded
 from seatwise.operators.ranking import rank_within
 from seatwise.plans.common import host_names, live, seats_taken
+from seatwise.session import checkpoint_root
 from seatwise.sources.requests import FAIL_PARSE_REQUEST, query_map, requests_for, route_segment
 from seatwise.sources.tables import Tables
 
@@ -232,15 +234,120 @@ def schedule_page_info_job(spark: SparkSession, root: str) -> DataFrame:
 
 # -- catalog -----------------------------------------------------------------
 
+SEEK_BLOCK = 64
+JOIN_PAIR_BUDGET = 20_000_000
+MAX_SEEK_ROUNDS = 64
+# Seek kinds: the catalog order (by start or by id) and the seek direction.
+BY_START_UP, BY_START_DOWN, BY_ID_UP, BY_ID_DOWN = 0, 1, 2, 3
+
+
+def _catalog_filter() -> Column:
+    return ((F.col("_host").isNull() | (F.col("host_id") == F.col("_host")))
+            & (F.col("_title").isNull()
+               | F.like(F.lower(F.col("title")), F.lower(contains_pattern(F.col("_title")))))
+            & (F.col("_s_after").isNull() | (F.col("starts_at") > F.col("_s_after")))
+            & (F.col("_s_before").isNull() | (F.col("starts_at") < F.col("_s_before")))
+            & (F.col("_past") | (F.col("ends_at") > F.col("ts"))))
+
+
+def _join_catalog(requests: DataFrame, listed: DataFrame) -> DataFrame:
+    """Every request paired with every listed conference of its status that
+    passes its filters and lies beyond its cursor, with the seek key."""
+    away = F.col("_descending") != F.col("_backward")
+    pos = F.when(F.col("_by_start"), F.col("pos_start")).otherwise(F.col("pos_id"))
+    cur = F.when(F.col("_by_start"), F.col("_c_start")).otherwise(F.col("_c_id"))
+    return (requests.join(listed, (F.col("status") == F.col("c_status")) & _catalog_filter(),
+                          "inner")
+            .withColumn("_seek", F.when(away, -pos).otherwise(pos))
+            .where(F.col("_cursor").isNull()
+                   | (cur.isNotNull() & (F.col("_seek") > F.when(away, -cur).otherwise(cur)))))
+
+
+def _seek_catalog(requests: DataFrame, listed: DataFrame) -> DataFrame:
+    """The up to ``limit + 1`` matching conferences nearest each request's
+    cursor, in seek order, found by scanning blocks of the catalog.
+
+    Every listed conference carries four seek keys (by start or by id, up or
+    down) cut into blocks of ``SEEK_BLOCK`` positions. A request starts at the
+    block after its cursor (or the first block) and joins only the blocks it
+    scans, equi-joined on (status, seek kind, block) with its own filters as
+    a residual. Requests whose page is not yet full scan twice as many blocks
+    in the next round, until the page fills or the catalog ends, so each
+    request reads about as many candidates as its page needs, never the
+    whole catalog unless its filters reject almost everything.
+    """
+    spark = requests.sparkSession
+    checkpoint_root(spark)
+    variants = (listed.select("*", F.explode(F.array(
+        F.struct(F.lit(BY_START_UP).alias("k"), F.col("pos_start").alias("s")),
+        F.struct(F.lit(BY_START_DOWN).alias("k"), (-F.col("pos_start")).alias("s")),
+        F.struct(F.lit(BY_ID_UP).alias("k"), F.col("pos_id").alias("s")),
+        F.struct(F.lit(BY_ID_DOWN).alias("k"), (-F.col("pos_id")).alias("s")))).alias("_v"))
+        .select("*", F.col("_v.k").alias("_vkind"), F.col("_v.s").alias("_seek"))
+        .withColumn("_vblk", F.floor(F.col("_seek") / SEEK_BLOCK)).drop("_v"))
+    bounds = variants.groupBy(F.col("c_status").alias("status"), F.col("_vkind").alias("_kind")) \
+        .agg(F.min("_vblk").alias("_first"), F.max("_vblk").alias("_last"))
+    away = F.col("_descending") != F.col("_backward")
+    kind = (F.when(F.col("_by_start"), F.lit(BY_START_UP)).otherwise(F.lit(BY_ID_UP))
+            + F.when(away, F.lit(1)).otherwise(F.lit(0)))
+    cur = F.when(F.col("_by_start"), F.col("_c_start")).otherwise(F.col("_c_id"))
+    open_ = (requests.where(F.col("_cursor").isNull() | cur.isNotNull())
+             .withColumn("_kind", kind)
+             .withColumn("_c", F.when(away, -cur).otherwise(cur))
+             .join(bounds, ["status", "_kind"], "inner")
+             .withColumn("_lo", F.coalesce(F.floor((F.col("_c") + 1) / SEEK_BLOCK),
+                                           F.col("_first")))
+             .withColumn("_width", F.lit(1).cast("long"))
+             .drop("_first")).checkpoint()
+    keep = ["cmd_id", "limit", "_backward", "_seek", "conference_id", "title", "c_status",
+            "seats", "seats_taken", "starts_at", "ends_at", "host_id", "host_name"]
+    cond = _catalog_filter() & (F.col("_c").isNull() | (F.col("_seek") > F.col("_c")))
+    found = None
+    for _ in range(MAX_SEEK_ROUNDS):
+        if open_.isEmpty():
+            break
+        probe = open_.withColumn("_blk", F.explode(F.sequence(
+            F.col("_lo"), F.least(F.col("_lo") + F.col("_width") - 1, F.col("_last")))))
+        hits = (probe.join(variants, (F.col("status") == F.col("c_status"))
+                           & (F.col("_kind") == F.col("_vkind"))
+                           & (F.col("_blk") == F.col("_vblk")), "inner")
+                .where(cond).select(*keep))
+        found = hits if found is None else found.unionByName(hits)
+        found = (found.withColumn("_rn", F.row_number().over(
+                    Window.partitionBy("cmd_id").orderBy("_seek")))
+                 .where((F.col("_rn") <= MAX_PAGE + 1) & (F.col("_rn") <= F.col("limit") + 1))
+                 .drop("_rn")).checkpoint()
+        have = found.groupBy("cmd_id").agg(F.count(F.lit(1)).alias("_have"))
+        open_ = (open_.join(have, "cmd_id", "left")
+                 .where(F.coalesce(F.col("_have"), F.lit(0)) < F.col("limit") + 1)
+                 .where(F.col("_lo") + F.col("_width") <= F.col("_last"))
+                 .withColumn("_lo", F.col("_lo") + F.col("_width"))
+                 .withColumn("_width", F.col("_width") * 2)
+                 .drop("_have")).checkpoint()
+    else:
+        if not open_.isEmpty():
+            raise RoundLimitExceeded(f"catalog seek did not finish in {MAX_SEEK_ROUNDS} rounds")
+    if found is None:
+        found = variants.limit(0).select(
+            F.lit(None).cast("long").alias("cmd_id"), F.lit(None).cast("long").alias("limit"),
+            F.lit(None).cast("boolean").alias("_backward"), *keep[3:])
+    return found
+
 CATALOG_STATUSES = ["pending", "approved", "rejected"]
 
 
 def catalog_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
-                  pairs: DataFrame, _debug=False) -> tuple[DataFrame, DataFrame]:
+                  pairs: DataFrame, strategy: str = "auto") -> tuple[DataFrame, DataFrame]:
     """Answer every catalog query: filters, row security, keyset paging.
 
     A plain user asking for a status other than approved sees only the
     conferences they host, and naming another host is FORBIDDEN_USER.
+
+    ``strategy`` picks how candidates are found: ``join`` pairs every request
+    with every listed conference of its status in one pass, ``seek`` scans
+    catalog blocks from each cursor (see :func:`_seek_catalog`), and
+    ``auto`` joins only while requests times catalog stays within
+    ``JOIN_PAIR_BUDGET`` pairs.
     ``order_by=starts_at`` sorts by (starts_at, id), ``created_at`` by id
     (ids are time-ordered); ``after_id`` keeps keys beyond the cursor in the
     listing direction and ``before_id`` keys before it.
@@ -288,26 +395,9 @@ def catalog_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
                       F.col("status").alias("c_status"), "seats",
                       F.coalesce("seats_taken", F.lit(0).cast("long")).alias("seats_taken"),
                       "starts_at", "ends_at", "host_id", "host_name", "pos_start", "pos_id"))
-    # Seek order runs away from the cursor: listing order for forward pages,
-    # its reverse for backward ones.
-    away = F.col("_descending") != F.col("_backward")
-    pos = F.when(F.col("_by_start"), F.col("pos_start")).otherwise(F.col("pos_id"))
-    cur = F.when(F.col("_by_start"), F.col("_c_start")).otherwise(F.col("_c_id"))
-    seek = F.when(away, -pos).otherwise(pos)
-    cursor_seek = F.when(away, -cur).otherwise(cur)
-    cond = ((F.col("status") == F.col("c_status"))
-            & (F.col("_host").isNull() | (F.col("host_id") == F.col("_host")))
-            & (F.col("_title").isNull()
-               | F.like(F.lower(F.col("title")), F.lower(contains_pattern(F.col("_title")))))
-            & (F.col("_s_after").isNull() | (F.col("starts_at") > F.col("_s_after")))
-            & (F.col("_s_before").isNull() | (F.col("starts_at") < F.col("_s_before")))
-            & (F.col("_past") | (F.col("ends_at") > F.col("ts"))))
-    joined = (ok.join(listed, cond, "inner")
-              .withColumn("_seek", seek)
-              .where(F.col("_cursor").isNull()
-                     | (cur.isNotNull() & (F.col("_seek") > cursor_seek))))
-    if _debug:
-        return ok, listed, joined
+    if strategy == "auto":
+        strategy = "join" if ok.count() * listed.count() <= JOIN_PAIR_BUDGET else "seek"
+    joined = _seek_catalog(ok, listed) if strategy == "seek" else _join_catalog(ok, listed)
     rows, env = window_pages(joined, ok, "conference_id")
     return (rows.select("cmd_id", "rank", "conference_id", "title",
                         F.col("c_status").alias("status"), "seats", "seats_taken", "starts_at",

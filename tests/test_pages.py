@@ -1,3 +1,5 @@
+import pytest
+
 from seatwise.plans import pages
 from tests import page_reference as ref
 
@@ -17,11 +19,16 @@ def _check(got, want):
     assert not diff, diff[:8]
 
 
-def test_catalog_pages_equal_one_at_a_time(spark, medium):
+@pytest.mark.parametrize("strategy", ["join", "seek"])
+def test_catalog_pages_equal_one_at_a_time(spark, medium, strategy):
+    from seatwise.sources.tables import Tables
     envs, rows = ref.catalog(medium)
-    _check(_envs(pages.catalog_page_info_job(spark, medium)), _want_envs(envs))
+    t = Tables(spark, medium)
+    got_rows, got_envs = pages.catalog_pages(t.raw("api_requests"), t.distinct("conferences"),
+                                             t.distinct("users"), t.pairs(), strategy=strategy)
+    _check(_envs(got_envs), _want_envs(envs))
     got = sorted((r.cmd_id, r.rank, r.conference_id, r.seats_taken, r.host_name)
-                 for r in pages.catalog_pages_job(spark, medium).collect())
+                 for r in got_rows.collect())
     assert got == sorted(rows)
 
 
