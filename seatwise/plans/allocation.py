@@ -45,7 +45,7 @@ def allocate_seats(requests: DataFrame, confs: DataFrame, pairs: DataFrame) -> D
 
 def allocate_seats_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return allocate_seats(t.raw("api_requests"), t.distinct("conferences"), t.pairs())
+    return allocate_seats(t.raw("api_requests"), t.live("conferences"), t.pairs())
 
 
 ALLOCATE_SEATS_SQL = """

@@ -36,7 +36,7 @@ def catalog_view(confs: DataFrame, users: DataFrame, pairs: DataFrame,
 
 def catalog_view_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return catalog_view(t.distinct("conferences"), t.distinct("users"), t.pairs())
+    return catalog_view(t.live("conferences"), t.distinct("users"), t.pairs())
 
 
 CATALOG_VIEW_SQL = """
@@ -64,7 +64,7 @@ def title_search(confs: DataFrame, text: str = "widget") -> DataFrame:
 
 
 def title_search_job(spark: SparkSession, root: str) -> DataFrame:
-    return title_search(Tables(spark, root).distinct("conferences"))
+    return title_search(Tables(spark, root).live("conferences"))
 
 
 TITLE_SEARCH_SQL = """
@@ -87,7 +87,7 @@ def seat_availability(confs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def seat_availability_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return seat_availability(t.distinct("conferences"), t.pairs())
+    return seat_availability(t.live("conferences"), t.pairs())
 
 
 SEAT_AVAILABILITY_SQL = """
@@ -136,5 +136,5 @@ def conference_details(requests: DataFrame, confs: DataFrame, users: DataFrame,
 
 def conference_details_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return conference_details(t.raw("api_requests"), t.distinct("conferences"),
+    return conference_details(t.raw("api_requests"), t.live("conferences"),
                               t.distinct("users"), t.pairs())

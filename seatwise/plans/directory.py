@@ -20,7 +20,7 @@ def conference_rosters(confs: DataFrame, users: DataFrame, pairs: DataFrame) ->
 
 def conference_rosters_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return conference_rosters(t.distinct("conferences"), t.distinct("users"), t.pairs())
+    return conference_rosters(t.live("conferences"), t.distinct("users"), t.pairs())
 
 
 CONFERENCE_ROSTERS_SQL = """
@@ -52,7 +52,7 @@ def first_roster_pages(confs: DataFrame, users: DataFrame, pairs: DataFrame,
 
 def first_roster_pages_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return first_roster_pages(t.distinct("conferences"), t.distinct("users"), t.pairs())
+    return first_roster_pages(t.live("conferences"), t.distinct("users"), t.pairs())
 
 
 FIRST_ROSTER_PAGES_SQL = """

@@ -50,7 +50,7 @@ def conference_documents(confs: DataFrame, users: DataFrame, pairs: DataFrame) -
 
 def export_conferences_json_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return conference_documents(t.distinct("conferences"), t.distinct("users"), t.pairs())
+    return conference_documents(t.live("conferences"), t.distinct("users"), t.pairs())
 
 
 def write_documents(docs: DataFrame, out_dir: str) -> None:

@@ -8,6 +8,7 @@ Parquet scan of whatever the caller selects.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, I, D, TS, B = (T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(),
@@ -111,12 +112,14 @@ def stream_table(spark: SparkSession, root: str, name: str,
 class Tables:
     """Lazy access to the tables of one folder, raw or de-duplicated.
 
-    ``distinct`` removes exact repeats. Grouping on every column keeps the
-    de-duplication a hash aggregation with a partial step before the shuffle;
-    keeping one row per key with ``first`` of the other columns would fall
-    back to a sort-based aggregation for text columns.
+    ``distinct`` removes exact repeats. For tables whose rows sharing a key
+    are copies, it keeps one row per key: the other columns become ``first``
+    aggregates that the optimizer drops when a job does not use them, so the
+    scan reads only the columns the job needs.
     """
 
+    COPY_KEYS = {"users": ["id"], "conferences": ["id"], "feedbacks": ["id"]}
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -125,7 +128,16 @@ class Tables:
         return read_table(self.spark, self.root, name)
 
     def distinct(self, name: str) -> DataFrame:
-        return self.raw(name).dropDuplicates()
+        keys = self.COPY_KEYS.get(name)
+        return self.raw(name).dropDuplicates(keys) if keys else self.raw(name).dropDuplicates()
+
+    def live(self, name: str) -> DataFrame:
+        """Distinct rows that are not soft-deleted. The filter comes before
+        the de-duplication (copies agree on every column), so it reaches the
+        Parquet scan."""
+        keys = self.COPY_KEYS.get(name)
+        rows = self.raw(name).where(F.col("deleted_at").isNull())
+        return rows.dropDuplicates(keys) if keys else rows.dropDuplicates()
 
     def pairs(self) -> DataFrame:
         """Distinct (user_id, conference_id) registration pairs."""
