@@ -138,3 +138,38 @@ def conference_details_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return conference_details(t.raw("api_requests"), t.live("conferences"),
                               t.distinct("users"), t.pairs())
+
+
+CONFERENCE_DETAILS_SQL = """
+WITH q AS (SELECT DISTINCT ON (cmd_id) cmd_id, ts, requester_id, requester_role,
+                  token_expires_at, split_part(path, '/', 5) AS target_id
+           FROM api_requests WHERE method = 'GET' AND route = '/api/v1/conferences/:id'),
+     c AS (SELECT DISTINCT ON (c.id) c.id, c.title, c.status, c.seats, c.starts_at, c.ends_at,
+                  c.host_id, u.name AS host_name
+           FROM conferences c JOIN (SELECT DISTINCT id, name FROM users) u ON u.id = c.host_id
+           WHERE c.deleted_at IS NULL),
+     t AS (SELECT conference_id, count(*) AS n
+           FROM (SELECT DISTINCT user_id, conference_id FROM registrations) GROUP BY 1),
+     j AS (SELECT q.*, c.*, coalesce(t.n, 0) AS taken,
+                  CASE WHEN q.requester_id IS NULL THEN 'NO_BEARER_TOKEN'
+                       WHEN q.token_expires_at < q.ts THEN 'INVALID_BEARER_TOKEN'
+                       WHEN NOT coalesce(regexp_full_match(q.target_id,
+                         '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}'),
+                         false) THEN 'FAIL_PARSE_REQUEST'
+                       WHEN c.id IS NULL THEN 'NOT_FOUND'
+                       WHEN q.requester_role = 'user' AND c.status <> 'approved'
+                            AND q.requester_id <> c.host_id THEN 'FORBIDDEN_USER' END AS code
+           FROM q LEFT JOIN c ON c.id = lower(q.target_id)
+           LEFT JOIN t ON t.conference_id = c.id)
+SELECT cmd_id, code AS error_code,
+       CASE WHEN code IS NULL THEN id END AS conference_id,
+       CASE WHEN code IS NULL THEN title END AS title,
+       CASE WHEN code IS NULL THEN status END AS status,
+       CASE WHEN code IS NULL THEN seats END AS seats,
+       CASE WHEN code IS NULL THEN taken END AS seats_taken,
+       CASE WHEN code IS NULL THEN starts_at END AS starts_at,
+       CASE WHEN code IS NULL THEN ends_at END AS ends_at,
+       CASE WHEN code IS NULL THEN host_id END AS host_id,
+       CASE WHEN code IS NULL THEN host_name END AS host_name
+FROM j
+"""

@@ -13,3 +13,8 @@ def test_title_search_matches_sql(spark, medium):
 def test_seat_availability_matches_sql(spark, medium):
     assert_same(catalog.seat_availability_job(spark, medium), medium,
                 catalog.SEAT_AVAILABILITY_SQL)
+
+
+def test_conference_details_matches_sql(spark, medium):
+    assert_same(catalog.conference_details_job(spark, medium), medium,
+                catalog.CONFERENCE_DETAILS_SQL)
