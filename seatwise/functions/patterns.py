@@ -27,7 +27,7 @@ def contains_pattern(text: Column) -> Column:
 
 def title_contains(title: Column, text: Column) -> Column:
     """Case-insensitive substring match, wildcards in ``text`` kept."""
-    return F.lower(title).like(F.lower(contains_pattern(text)))
+    return F.like(F.lower(title), F.lower(contains_pattern(text)))
 
 
 def matches_whole(value: Column, pattern: str) -> Column:
