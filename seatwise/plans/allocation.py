@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seatwise.operators.ranking import rank_within
 from seatwise.plans.common import live, seats_taken
 from seatwise.plans.conflicts import seat_requests
-from seatwise.sources.tables import Tables
+from seatwise.sources.tables import CONFERENCE_CORE, USER_NAMES, Tables
 
 
 def allocate_seats(requests: DataFrame, confs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def allocate_seats(requests: DataFrame, confs: DataFrame, pairs: DataFrame) -> D
 
 def allocate_seats_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return allocate_seats(t.raw("api_requests"), t.live("conferences"), t.pairs())
+    return allocate_seats(t.raw("api_requests"), t.live("conferences", CONFERENCE_CORE), t.pairs())
 
 
 ALLOCATE_SEATS_SQL = """

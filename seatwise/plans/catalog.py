@@ -13,7 +13,7 @@ from seatwise.functions.ids import canonical_uuid, is_uuid
 from seatwise.functions.patterns import contains_pattern
 from seatwise.plans.common import SNAPSHOT_TIME, host_names, live, seats_taken, ts_lit
 from seatwise.sources.requests import FAIL_PARSE_REQUEST, requests_for, route_segment
-from seatwise.sources.tables import Tables
+from seatwise.sources.tables import CONFERENCE_CORE, USER_NAMES, Tables
 
 NOT_FOUND = "NOT_FOUND"
 FORBIDDEN_USER = "FORBIDDEN_USER"
@@ -36,7 +36,7 @@ def catalog_view(confs: DataFrame, users: DataFrame, pairs: DataFrame,
 
 def catalog_view_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return catalog_view(t.live("conferences"), t.distinct("users"), t.pairs())
+    return catalog_view(t.live("conferences", CONFERENCE_CORE), t.distinct("users", USER_NAMES), t.pairs())
 
 
 CATALOG_VIEW_SQL = """
@@ -64,7 +64,7 @@ def title_search(confs: DataFrame, text: str = "widget") -> DataFrame:
 
 
 def title_search_job(spark: SparkSession, root: str) -> DataFrame:
-    return title_search(Tables(spark, root).live("conferences"))
+    return title_search(Tables(spark, root).live("conferences", CONFERENCE_CORE))
 
 
 TITLE_SEARCH_SQL = """
@@ -87,7 +87,7 @@ def seat_availability(confs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def seat_availability_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return seat_availability(t.live("conferences"), t.pairs())
+    return seat_availability(t.live("conferences", CONFERENCE_CORE), t.pairs())
 
 
 SEAT_AVAILABILITY_SQL = """
@@ -136,8 +136,8 @@ def conference_details(requests: DataFrame, confs: DataFrame, users: DataFrame,
 
 def conference_details_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return conference_details(t.raw("api_requests"), t.live("conferences"),
-                              t.distinct("users"), t.pairs())
+    return conference_details(t.raw("api_requests"), t.live("conferences", CONFERENCE_CORE),
+                              t.distinct("users", USER_NAMES), t.pairs())
 
 
 CONFERENCE_DETAILS_SQL = """

@@ -13,7 +13,7 @@ from seatwise.functions.times import parse_rfc3339
 from seatwise.operators.intervals import overlap_join
 from seatwise.plans.common import SNAPSHOT_TIME, live, ts_lit
 from seatwise.sources.requests import body_object, requests_for
-from seatwise.sources.tables import Tables
+from seatwise.sources.tables import CONFERENCE_CORE, USER_NAMES, Tables
 
 MAX_CONFLICT_DETAILS = 10
 
@@ -40,7 +40,7 @@ def calendar_conflicts(confs: DataFrame) -> DataFrame:
 
 
 def calendar_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
-    return calendar_conflicts(Tables(spark, root).live("conferences"))
+    return calendar_conflicts(Tables(spark, root).live("conferences", CONFERENCE_CORE))
 
 
 CALENDAR_CONFLICTS_SQL = """
@@ -88,7 +88,7 @@ def attendee_conflicts(requests: DataFrame, confs: DataFrame, pairs: DataFrame)
 
 def attendee_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return attendee_conflicts(t.raw("api_requests"), t.live("conferences"), t.pairs())
+    return attendee_conflicts(t.raw("api_requests"), t.live("conferences", CONFERENCE_CORE), t.pairs())
 
 
 ATTENDEE_CONFLICTS_SQL = """
@@ -149,7 +149,7 @@ def conflict_details(requests: DataFrame, confs: DataFrame,
 
 def conflict_details_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return conflict_details(t.raw("api_requests"), t.live("conferences"))
+    return conflict_details(t.raw("api_requests"), t.live("conferences", CONFERENCE_CORE))
 
 
 def active_proposals(confs: DataFrame, as_of: dt.datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -165,7 +165,7 @@ def active_proposals(confs: DataFrame, as_of: dt.datetime = SNAPSHOT_TIME) -> Da
 
 
 def active_proposals_job(spark: SparkSession, root: str) -> DataFrame:
-    return active_proposals(Tables(spark, root).live("conferences"))
+    return active_proposals(Tables(spark, root).live("conferences", CONFERENCE_CORE))
 
 
 ACTIVE_PROPOSALS_SQL = """

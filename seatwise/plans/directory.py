@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatwise.plans.common import host_names, live
-from seatwise.sources.tables import Tables
+from seatwise.sources.tables import CONFERENCE_CORE, USER_NAMES, Tables
 
 
 def conference_rosters(confs: DataFrame, users: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def conference_rosters(confs: DataFrame, users: DataFrame, pairs: DataFrame) ->
 
 def conference_rosters_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return conference_rosters(t.live("conferences"), t.distinct("users"), t.pairs())
+    return conference_rosters(t.live("conferences", CONFERENCE_CORE), t.distinct("users", USER_NAMES), t.pairs())
 
 
 CONFERENCE_ROSTERS_SQL = """
@@ -52,7 +52,7 @@ def first_roster_pages(confs: DataFrame, users: DataFrame, pairs: DataFrame,
 
 def first_roster_pages_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return first_roster_pages(t.live("conferences"), t.distinct("users"), t.pairs())
+    return first_roster_pages(t.live("conferences", CONFERENCE_CORE), t.distinct("users", USER_NAMES), t.pairs())
 
 
 FIRST_ROSTER_PAGES_SQL = """
@@ -78,7 +78,7 @@ def user_schedules(confs: DataFrame, users: DataFrame, pairs: DataFrame) -> Data
 
 def user_schedules_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return user_schedules(t.distinct("conferences"), t.distinct("users"), t.pairs())
+    return user_schedules(t.distinct("conferences", CONFERENCE_CORE), t.distinct("users", USER_NAMES), t.pairs())
 
 
 USER_SCHEDULES_SQL = """
@@ -101,7 +101,7 @@ def feedback_with_authors(feedbacks: DataFrame, users: DataFrame) -> DataFrame:
 
 def feedback_with_authors_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return feedback_with_authors(t.distinct("feedbacks"), t.distinct("users"))
+    return feedback_with_authors(t.distinct("feedbacks"), t.distinct("users", USER_NAMES))
 
 
 FEEDBACK_WITH_AUTHORS_SQL = """

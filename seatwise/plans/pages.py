@@ -18,7 +18,7 @@ from seatwise.operators.ranking import rank_within
 from seatwise.plans.common import host_names, live, seats_taken
 from seatwise.session import checkpoint_root
 from seatwise.sources.requests import FAIL_PARSE_REQUEST, query_map, requests_for, route_segment
-from seatwise.sources.tables import Tables
+from seatwise.sources.tables import CONFERENCE_CORE, USER_NAMES, Tables
 
 VALIDATION_ERROR = "VALIDATION_ERROR"
 INVALID_PAGINATION = "INVALID_PAGINATION"
@@ -122,13 +122,13 @@ def roster_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
 
 def attendee_pages_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return roster_pages(t.raw("api_requests"), t.distinct("conferences"), t.distinct("users"),
+    return roster_pages(t.raw("api_requests"), t.distinct("conferences", CONFERENCE_CORE), t.distinct("users", USER_NAMES),
                         t.pairs())[0]
 
 
 def roster_page_info_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return roster_pages(t.raw("api_requests"), t.distinct("conferences"), t.distinct("users"),
+    return roster_pages(t.raw("api_requests"), t.distinct("conferences", CONFERENCE_CORE), t.distinct("users", USER_NAMES),
                         t.pairs())[1]
 
 
@@ -162,12 +162,12 @@ def feedback_pages(requests: DataFrame, feedbacks: DataFrame,
 
 def feedback_pages_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return feedback_pages(t.raw("api_requests"), t.distinct("feedbacks"), t.distinct("users"))[0]
+    return feedback_pages(t.raw("api_requests"), t.distinct("feedbacks"), t.distinct("users", USER_NAMES))[0]
 
 
 def feedback_page_info_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return feedback_pages(t.raw("api_requests"), t.distinct("feedbacks"), t.distinct("users"))[1]
+    return feedback_pages(t.raw("api_requests"), t.distinct("feedbacks"), t.distinct("users", USER_NAMES))[1]
 
 
 # -- schedules ---------------------------------------------------------------
@@ -222,13 +222,13 @@ def schedule_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
 
 def schedule_pages_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return schedule_pages(t.raw("api_requests"), t.distinct("conferences"), t.distinct("users"),
+    return schedule_pages(t.raw("api_requests"), t.distinct("conferences", CONFERENCE_CORE), t.distinct("users", USER_NAMES),
                           t.pairs())[0]
 
 
 def schedule_page_info_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return schedule_pages(t.raw("api_requests"), t.distinct("conferences"), t.distinct("users"),
+    return schedule_pages(t.raw("api_requests"), t.distinct("conferences", CONFERENCE_CORE), t.distinct("users", USER_NAMES),
                           t.pairs())[1]
 
 
@@ -406,13 +406,13 @@ def catalog_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
 
 def catalog_pages_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return catalog_pages(t.raw("api_requests"), t.distinct("conferences"), t.distinct("users"),
+    return catalog_pages(t.raw("api_requests"), t.distinct("conferences", CONFERENCE_CORE), t.distinct("users", USER_NAMES),
                          t.pairs())[0]
 
 
 def catalog_page_info_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return catalog_pages(t.raw("api_requests"), t.distinct("conferences"), t.distinct("users"),
+    return catalog_pages(t.raw("api_requests"), t.distinct("conferences", CONFERENCE_CORE), t.distinct("users", USER_NAMES),
                          t.pairs())[1]
 
 
@@ -421,6 +421,6 @@ def serve_catalog(spark: SparkSession, root: str, requests_path: str, out_dir: s
     and write ``pages`` and ``envelopes`` as Parquet tables under ``out_dir``."""
     t = Tables(spark, root)
     reqs = spark.read.parquet(requests_path)
-    rows, env = catalog_pages(reqs, t.distinct("conferences"), t.distinct("users"), t.pairs())
+    rows, env = catalog_pages(reqs, t.distinct("conferences", CONFERENCE_CORE), t.distinct("users", USER_NAMES), t.pairs())
     rows.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/pages")
     env.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/envelopes")

@@ -83,6 +83,11 @@ MAX_LENGTH = {
     "auth_sessions": {"token": 32},
 }
 
+# Column sets most read and rule jobs need.
+CONFERENCE_CORE = ["id", "title", "status", "seats", "starts_at", "ends_at", "host_id",
+                   "deleted_at"]
+USER_NAMES = ["id", "name"]
+
 ROLES = ["admin", "event_coordinator", "user"]
 STATUSES = ["pending", "approved", "rejected"]
 
@@ -127,16 +132,22 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
-    def distinct(self, name: str) -> DataFrame:
-        keys = self.COPY_KEYS.get(name)
-        return self.raw(name).dropDuplicates(keys) if keys else self.raw(name).dropDuplicates()
+    def distinct(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        """Distinct rows; with ``columns``, distinct rows of those columns
+        and the key, which reads only them and de-duplicates by hashing."""
+        return self._dedupe(self.raw(name), name, columns)
 
-    def live(self, name: str) -> DataFrame:
+    def live(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """Distinct rows that are not soft-deleted. The filter comes before
         the de-duplication (copies agree on every column), so it reaches the
         Parquet scan."""
+        return self._dedupe(self.raw(name).where(F.col("deleted_at").isNull()), name, columns)
+
+    def _dedupe(self, rows: DataFrame, name: str, columns: list[str] | None) -> DataFrame:
         keys = self.COPY_KEYS.get(name)
-        rows = self.raw(name).where(F.col("deleted_at").isNull())
+        if columns is not None:
+            wanted = list(dict.fromkeys([*(keys or []), *columns]))
+            return rows.select(*wanted).dropDuplicates()
         return rows.dropDuplicates(keys) if keys else rows.dropDuplicates()
 
     def pairs(self) -> DataFrame:

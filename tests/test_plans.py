@@ -32,4 +32,6 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, medium):
     text = buffer.getvalue()
     assert "ReadSchema: struct<user_id:string,conference_id:string>" in text
     assert "description" not in text and "password_hash" not in text
-    assert "PushedFilters: [IsNull(deleted_at)]" in text
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    assert any("IsNull(deleted_at)" in line and "EqualTo(status,approved)" in line
+               for line in pushed), pushed
