@@ -235,7 +235,9 @@ def schedule_page_info_job(spark: SparkSession, root: str) -> DataFrame:
 # -- catalog -----------------------------------------------------------------
 
 SEEK_BLOCK = 64
-JOIN_PAIR_BUDGET = 20_000_000
+# Up to this many listed conferences, reading a request's whole status slice
+# in one join pass costs less than one round of block seeks.
+JOIN_CATALOG_LIMIT = 20_000
 MAX_SEEK_ROUNDS = 64
 # Seek kinds: the catalog order (by start or by id) and the seek direction.
 BY_START_UP, BY_START_DOWN, BY_ID_UP, BY_ID_DOWN = 0, 1, 2, 3
@@ -346,8 +348,8 @@ def catalog_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
     ``strategy`` picks how candidates are found: ``join`` pairs every request
     with every listed conference of its status in one pass, ``seek`` scans
     catalog blocks from each cursor (see :func:`_seek_catalog`), and
-    ``auto`` joins only while requests times catalog stays within
-    ``JOIN_PAIR_BUDGET`` pairs.
+    ``auto`` joins only while the listed catalog has at most
+    ``JOIN_CATALOG_LIMIT`` conferences, so a request never reads more.
     ``order_by=starts_at`` sorts by (starts_at, id), ``created_at`` by id
     (ids are time-ordered); ``after_id`` keeps keys beyond the cursor in the
     listing direction and ``before_id`` keys before it.
@@ -396,7 +398,7 @@ def catalog_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
                       F.coalesce("seats_taken", F.lit(0).cast("long")).alias("seats_taken"),
                       "starts_at", "ends_at", "host_id", "host_name", "pos_start", "pos_id"))
     if strategy == "auto":
-        strategy = "join" if ok.count() * listed.count() <= JOIN_PAIR_BUDGET else "seek"
+        strategy = "join" if listed.count() <= JOIN_CATALOG_LIMIT else "seek"
     joined = _seek_catalog(ok, listed) if strategy == "seek" else _join_catalog(ok, listed)
     rows, env = window_pages(joined, ok, "conference_id")
     return (rows.select("cmd_id", "rank", "conference_id", "title",
