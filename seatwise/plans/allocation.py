@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seatwise.operators.ranking import rank_within
 from seatwise.plans.common import live, seats_taken
 from seatwise.plans.conflicts import seat_requests
-from seatwise.sources.tables import CONFERENCE_CORE, USER_NAMES, Tables
+from seatwise.sources.tables import CONFERENCE_CORE, Tables
 
 
 def allocate_seats(requests: DataFrame, confs: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from seatwise.functions.times import parse_rfc3339
 from seatwise.operators.intervals import overlap_join
 from seatwise.plans.common import SNAPSHOT_TIME, live, ts_lit
 from seatwise.sources.requests import body_object, requests_for
-from seatwise.sources.tables import CONFERENCE_CORE, USER_NAMES, Tables
+from seatwise.sources.tables import CONFERENCE_CORE, Tables
 
 MAX_CONFLICT_DETAILS = 10
 

@@ -12,7 +12,8 @@ from seatwise.plans.access import response_class
 from seatwise.plans.common import live, ts_lit
 from seatwise.plans.metrics import COUNTERS, GRID_END, GRID_START
 from seatwise.sources.tables import Tables
-from seatwise.streaming.common import StreamRun, VersionLog, is_marker, run_until_closed
+from seatwise.streaming.common import (StreamRun, VersionLog, is_marker, run_until_closed,
+                                       state_partitions)
 
 
 def access_log_counts_stream(spark: SparkSession, root: str, delay: str = "5 seconds",
@@ -117,7 +118,8 @@ def seats_taken_stream(spark: SparkSession, root: str,
                 .option("checkpointLocation", run.checkpoint)
                 .trigger(availableNow=True).start())
 
-    start().awaitTermination()
+    with state_partitions(spark):
+        start().awaitTermination()
     latest = versions.read(versions.latest())
     confs = live(Tables(spark, root).distinct("conferences")).select(
         F.col("id").alias("conference_id"), "seats")

@@ -7,7 +7,10 @@ from seatwise.plans import allocation, catalog, conflicts, quality
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    return buffer.getvalue()
 
 
 def test_interval_joins_are_equi_joins(spark, medium):
