@@ -8,7 +8,7 @@ from urllib.parse import unquote_plus
 
 import pandas as pd
 
-from tests.serial_reference import UUID_ANY, commands, load, none, parse_time
+from tests.one_by_one import UUID_ANY, commands, load, none, parse_time
 
 NIL = "00000000-0000-0000-0000-000000000000"
 INTEGER = re.compile(r"[+-]?[0-9]+")

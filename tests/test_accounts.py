@@ -1,6 +1,6 @@
 from seatwise.plans import accounts, codes, feedback_rules, session_replay
-from tests import serial_reference as ref
-from tests.oracle import assert_same
+from tests import one_by_one as ref
+from tests.sql_check import assert_same
 
 
 def _outcomes(df):

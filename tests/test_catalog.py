@@ -1,5 +1,5 @@
 from seatwise.plans import catalog
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 def test_catalog_view_matches_sql(spark, medium):

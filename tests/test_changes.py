@@ -1,5 +1,5 @@
 from seatwise.plans import changes
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 def test_bulk_changes_match_sql(spark, medium):

@@ -1,7 +1,7 @@
 import datetime as dt
 
 from seatwise.plans import access, metrics
-from tests.oracle import assert_same, duck
+from tests.sql_check import assert_same, duck
 
 
 def test_counter_rate_matches_brute_force(spark, medium):

@@ -1,7 +1,7 @@
 import pytest
 
 from seatwise.plans import pages
-from tests import page_reference as ref
+from tests import page_loops as ref
 
 ENV = ["cmd_id", "error_code", "n_rows", "has_more", "first_id", "last_id"]
 

@@ -1,5 +1,5 @@
 from seatwise.plans import allocation, conflicts, directory
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 def test_calendar_conflicts(spark, medium):
