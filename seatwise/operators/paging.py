@@ -56,25 +56,30 @@ def seek_pages(requests: DataFrame, candidates: DataFrame, group: list[str],
     plus payload. Returns ``(rows, envelopes)``; rows carry ``cmd_id``,
     ``rank`` and the candidate columns.
     """
-    ranked = running_total(candidates, group, sort_cols, out="_pos")
     totals = candidates.groupBy(*group).agg(F.count(F.lit(1)).alias("_total"))
 
     def probes(kind: str, tie: int) -> DataFrame:
         cursor = [F.col(f"{kind}_{c}") for c in sort_cols]
         return (requests.where(cursor[0].isNotNull())
                 .select(*group, *[cursor[i].alias(c) for i, c in enumerate(sort_cols)],
-                        F.lit(0).alias("_w"), F.lit(tie).alias("_tie"),
+                        *probe_payload, F.lit(0).alias("_w"), F.lit(tie).alias("_tie"),
                         F.col("cmd_id").alias("_probe"), F.lit(kind).alias("_kind")))
 
-    cands = candidates.select(*group, *sort_cols, F.lit(1).alias("_w"), F.lit(1).alias("_tie"),
-                              F.lit(None).cast("long").alias("_probe"),
+    payload = [c for c in candidates.columns if c not in group and c not in sort_cols]
+    cands = candidates.select(*group, *sort_cols, *payload, F.lit(1).alias("_w"),
+                              F.lit(1).alias("_tie"), F.lit(None).cast("long").alias("_probe"),
                               F.lit(None).cast("string").alias("_kind"))
+    probe_payload = [F.lit(None).cast(candidates.schema[c].dataType).alias(c) for c in payload]
     # A probe sorts before equal candidates for "before" (strictly less) and
     # after them for "after" (less or equal), so its running count is the
     # number of candidates on its side of the cursor.
     merged = cands.unionByName(probes("after", 2)).unionByName(probes("before", 0))
+    # One running count serves both: a candidate's count is its rank, and a
+    # probe's count is the number of candidates on its side of the cursor.
     counted = running_total(merged, group, [*sort_cols, "_tie", "_probe"],
                             weight=F.col("_w"), out="_n")
+    ranked = (counted.where(F.col("_probe").isNull())
+              .select(*group, *sort_cols, *payload, F.col("_n").alias("_pos")))
     positions = (counted.where(F.col("_probe").isNotNull())
                  .groupBy(F.col("_probe").alias("cmd_id"))
                  .agg(F.max(F.when(F.col("_kind") == "after", F.col("_n"))).alias("_lo"),
