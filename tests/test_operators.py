@@ -58,3 +58,30 @@ def test_running_total_equals_per_key_cumulative_sum(spark, rows):
         acc[k] = acc.get(k, 0) + w
         want[(k, t)] = acc[k]
     assert got == want
+
+
+def test_keyset_pages_near_the_cursor(spark):
+    from seatwise.operators.paging import seek_pages
+    cands = spark.createDataFrame([("g", f"{i:02d}", f"n{i}") for i in range(1, 11)],
+                                  "g string, k string, payload string")
+    reqs = spark.createDataFrame([
+        (1, "g", 3, None, "08"),   # before 08: the three nearest below it
+        (2, "g", 3, "03", None),   # after 03
+        (3, "g", 3, "02", "08"),   # both bounds: nearest below 08 above 02
+        (4, "g", 3, None, None),   # first page
+        (5, "g", 3, "10", None),   # nothing beyond the last
+        (6, "x", 3, None, None),   # empty group
+    ], "cmd_id long, g string, limit int, after_k string, before_k string")
+    rows, env = seek_pages(reqs, cands, ["g"], ["k"], "k")
+    pages = {}
+    for r in rows.collect():
+        pages.setdefault(r.cmd_id, []).append((r.rank, r.k))
+    assert [k for _, k in sorted(pages[1])] == ["05", "06", "07"]
+    assert [k for _, k in sorted(pages[2])] == ["04", "05", "06"]
+    assert [k for _, k in sorted(pages[3])] == ["05", "06", "07"]
+    assert [k for _, k in sorted(pages[4])] == ["01", "02", "03"]
+    assert 5 not in pages and 6 not in pages
+    e = {r.cmd_id: (r.n_rows, r.has_more, r.first_id, r.last_id) for r in env.collect()}
+    assert e[1] == (3, True, "05", "07") and e[2] == (3, True, "04", "06")
+    assert e[3] == (3, True, "05", "07") and e[4] == (3, True, "01", "03")
+    assert e[5] == (0, False, None, None) and e[6] == (0, False, None, None)
