@@ -22,3 +22,20 @@ def parse_rfc3339(text: Column) -> Column:
 def plus_interval(ts: Column, interval: str) -> Column:
     """``ts`` plus a literal interval such as ``'10 minutes'``."""
     return ts + F.expr(f"INTERVAL {interval}")
+
+
+def utc_floor(ts: Column, seconds: int) -> Column:
+    """``ts`` floored to a multiple of ``seconds`` since the epoch: UTC
+    minutes and hours whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / seconds) * seconds)
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
+
+
+def utc_text(ts: Column, pattern: str) -> Column:
+    """``ts`` rendered with ``pattern`` as UTC wall time, whatever the
+    session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.functions.times import utc_day, utc_floor
 from seatwise.plans.metrics import retain
 from seatwise.sources.tables import Tables
 
@@ -58,14 +59,14 @@ def read_access_logs_job(spark: SparkSession, root: str) -> DataFrame:
 
 def write_access_logs(typed: DataFrame, out_dir: str) -> None:
     """Write typed records partitioned by UTC day."""
-    (typed.withColumn("day", F.to_date("time")).write.mode("errorifexists")
+    (typed.withColumn("day", utc_day(F.col("time"))).write.mode("errorifexists")
      .partitionBy("day").parquet(out_dir))
 
 
 def response_class_counts(log: DataFrame) -> DataFrame:
     """Distinct records per minute and response class."""
     return (log.dropDuplicates()
-            .groupBy(F.date_trunc("minute", "time").alias("minute"),
+            .groupBy(utc_floor(F.col("time"), 60).alias("minute"),
                      response_class(F.col("status")).alias("class"))
             .agg(F.count(F.lit(1)).alias("requests")))
 
@@ -118,7 +119,7 @@ def distinct_clients_approx(log: DataFrame, lg_k: int = 14) -> DataFrame:
     about 0.8%, well within 5%.
     """
     return (log.dropDuplicates()
-            .groupBy(F.date_trunc("hour", "time").alias("hour"))
+            .groupBy(utc_floor(F.col("time"), 3600).alias("hour"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k)).cast("double")
                  .alias("clients_estimate")))

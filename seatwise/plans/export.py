@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.functions.times import utc_text
 from seatwise.plans.common import host_names, live, seats_taken
 from seatwise.sources.tables import Tables
 
@@ -15,12 +16,11 @@ TEXT = ["title", "description", "speaker_name", "speaker_title", "target_audienc
 def rfc3339(ts: Column) -> Column:
     """UTC text with Z; a fraction only when non-zero, trailing zeros cut.
 
-    The library runs with the session time zone set to UTC.
     """
     micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
     fraction = F.when(micros == 0, F.lit("")).otherwise(F.concat(
         F.lit("."), F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")))
-    return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), fraction, F.lit("Z"))
+    return F.concat(utc_text(ts, "yyyy-MM-dd'T'HH:mm:ss"), fraction, F.lit("Z"))
 
 
 def conference_documents(confs: DataFrame, users: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seatwise.functions.times import utc_day
 from seatwise.plans.common import ts_lit
 from seatwise.sources.tables import Tables
 
@@ -180,7 +181,7 @@ WHERE ts >= TIMESTAMPTZ '2024-01-08 00:00:00+00'
 
 def rewrite_by_day(df: DataFrame, ts_col: str, out_dir: str) -> None:
     """Write a table partitioned by UTC day of ``ts_col`` into a new folder."""
-    (df.withColumn("day", F.to_date(ts_col)).write.mode("errorifexists")
+    (df.withColumn("day", utc_day(F.col(ts_col))).write.mode("errorifexists")
      .partitionBy("day").parquet(out_dir))
 
 

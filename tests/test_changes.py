@@ -33,3 +33,23 @@ def test_export_documents_leave_out_empty_members(spark):
     assert docs["c1"]["ends_at"] == "2024-01-02T03:04:05.5Z"
     assert "prerequisites" not in docs["c2"] and docs["c2"]["seats"] == 5
     assert docs["c2"]["seats_taken"] == 1 and docs["c2"]["host"] == {"id": "h", "name": "Host"}
+
+
+def test_time_buckets_and_text_do_not_depend_on_the_session_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from seatwise.functions.times import utc_day, utc_floor, utc_text
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([(1705363199,)], "s long").select(
+            F.timestamp_seconds("s").alias("ts"))
+        row = df.select(F.unix_seconds(utc_floor(F.col("ts"), 3600)).alias("h"),
+                        utc_day(F.col("ts")).alias("d"),
+                        utc_text(F.col("ts"), "yyyy-MM-dd HH:mm:ss").alias("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row.h == 1705363199 // 3600 * 3600
+    assert row.d == dt.date(2024, 1, 15) and row.t == "2024-01-15 23:59:59"
