@@ -119,7 +119,7 @@ def instance_status_job(spark: SparkSession, root: str) -> DataFrame:
 
 INSTANCE_STATUS_SQL = """
 WITH s AS (SELECT DISTINCT instance, ts, value FROM metric_samples
-           WHERE metric = 'nginx_up' AND NOT isnan(value)
+           WHERE metric = 'nginx_up' AND lower(value::VARCHAR) NOT LIKE '%nan%'
              AND ts BETWEEN TIMESTAMPTZ '2024-01-01 00:00:00+00'
                         AND TIMESTAMPTZ '2024-01-23 00:00:00+00'),
      l AS (SELECT instance, max(ts) AS ts FROM s GROUP BY instance)
@@ -200,7 +200,7 @@ COUNTER_RATE_SQL = """
 WITH s AS (SELECT DISTINCT ON (metric, instance, ts) metric, instance, ts, value
            FROM metric_samples
            WHERE metric IN ('nginx_connections_accepted', 'nginx_connections_handled',
-                            'nginx_http_requests_total') AND NOT isnan(value)),
+                            'nginx_http_requests_total') AND lower(value::VARCHAR) NOT LIKE '%nan%'),
      g AS (SELECT t FROM generate_series(TIMESTAMPTZ '2024-01-01 00:00:00+00',
                                          TIMESTAMPTZ '2024-01-23 00:00:00+00',
                                          INTERVAL 60 SECOND) AS x(t)),
@@ -229,5 +229,5 @@ WITH s AS (SELECT DISTINCT ON (metric, instance, ts) metric, instance, ts, value
                   row_number() OVER (PARTITION BY s.metric, s.instance, g.t
                                      ORDER BY s.ts DESC) AS k
            FROM g JOIN s ON s.ts > g.t - INTERVAL 5 MINUTE AND s.ts <= g.t)
-SELECT metric, instance, t AS ts, value FROM w WHERE k = 1 AND NOT isnan(value)
+SELECT metric, instance, t AS ts, value FROM w WHERE k = 1 AND lower(value::VARCHAR) NOT LIKE '%nan%'
 """
