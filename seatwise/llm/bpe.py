@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 
 from seatwise.llm.tables import read, runs
 
-RUN_CHARS = 1 << 20
+RUN_CHARS = 1 << 18
 BLOCK = 128
-CACHE_SLICES = 1_000_000
+CACHE_SLICES = 250_000
 CACHED_BYTES = 64
 
 # Characters that count as white space.
