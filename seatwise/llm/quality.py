@@ -1,0 +1,173 @@
+"""Document quality by co-training two views.
+
+One classifier sees the words of a text, the other its page: source, language,
+length and layout. Both start from labelled documents. In every round each
+names the unlabelled documents it is surest about, and the other learns from
+them. The scores of both are then calibrated on labelled documents kept aside
+and combined for every document.
+"""
+
+from __future__ import annotations
+
+import zlib
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seatwise.llm.tables import read
+
+#: At most about so many labelled and unlabelled documents are learnt from.
+LABELLED, UNLABELLED = 10_000, 10_000
+ROUNDS = 5
+SURE = 0.02
+SLOTS = 64
+
+
+def text_view(text: str) -> np.ndarray:
+    """What words and signs a text is made of."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    words = text.split()
+    counts = np.bincount(data, minlength=256) / max(len(data), 1)
+    upper = counts[ord("A"):ord("Z") + 1].sum()
+    letters = upper + counts[ord("a"):ord("z") + 1].sum() + counts[128:].sum()
+    different = len(set(words)) / max(len(words), 1) ** 0.8
+    stuck = sum(a == b for a, b in zip(words, words[1:])) / max(len(words), 1)
+    return np.concatenate(([letters, upper, different, stuck, len(text) / max(len(words), 1)],
+                           np.sqrt(counts[33:127])))
+
+
+def page_view(text: str, lang: str | None, source: str | None) -> np.ndarray:
+    """Where a text comes from and how its page is laid out."""
+    lines = text.split("\n")
+    lengths = np.array([len(line) for line in lines])
+    slots = np.zeros(SLOTS)
+    for value in (f"lang {lang}", f"source {source}"):
+        slots[zlib.crc32(value.encode()) % SLOTS] = 1
+    return np.concatenate((slots, np.log1p([len(text), len(lines), lengths.mean(), lengths.max()]),
+                           [len(set(lines)) / len(lines), text.count("|") / len(lines)]))
+
+
+@dataclass
+class Linear:
+    """Logistic regression on standardised features, with calibration."""
+
+    weights: np.ndarray
+    bias: float
+    slope: float = 1.0
+    shift: float = 0.0
+
+    @classmethod
+    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> Linear:
+        """Newton steps on the penalised likelihood, both classes weighing the same."""
+        mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-6
+        ones = np.hstack(((x - mean) / spread, np.ones((len(x), 1))))
+        share = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9))
+        w = np.zeros(ones.shape[1])
+        ridge = np.full(len(w), penalty)
+        for _ in range(15):
+            p = 1 / (1 + np.exp(-np.clip(ones @ w, -30, 30)))
+            slope = ones.T @ (share * (p - y)) + ridge * w
+            curve = (ones * (share * p * (1 - p))[:, None]).T @ ones + np.diag(ridge)
+            w -= np.linalg.solve(curve, slope)
+        return cls(w[:-1] / spread, float(w[-1] - (w[:-1] * mean / spread).sum()))
+
+    def logits(self, x: np.ndarray) -> np.ndarray:
+        return self.slope * np.clip(x @ self.weights + self.bias, -30, 30) + self.shift
+
+    def calibrated(self, x: np.ndarray, y: np.ndarray) -> Linear:
+        """The same classifier with scores that match the labels' frequencies."""
+        raw = self.logits(x)[:, None]
+        p, w = np.hstack((raw, np.ones_like(raw))), np.array([1.0, 0.0])
+        for _ in range(15):
+            q = 1 / (1 + np.exp(-np.clip(p @ w, -30, 30)))
+            curve = (p * (q * (1 - q))[:, None]).T @ p + 0.1 * np.eye(2)
+            w -= np.linalg.solve(curve, p.T @ (q - y) + 0.1 * (w - [1.0, 0.0]))
+        return Linear(self.weights, self.bias, float(w[0]), float(w[1]))
+
+
+def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> list[Linear]:
+    """A calibrated classifier for each of two views. ``labels`` holds 0, 1, and
+    -1 for documents without a label."""
+    known = np.flatnonzero(labels >= 0)
+    aside, taught = known[::5], np.setdiff1d(known, known[::5])
+    lessons = [{int(i): int(labels[i]) for i in taught} for _ in views]
+    free = set(np.flatnonzero(labels < 0).tolist())
+
+    def learn(k: int) -> Linear:
+        rows = np.fromiter(lessons[k], int)
+        return Linear.fit(views[k][rows], np.array([lessons[k][i] for i in rows.tolist()]))
+
+    count = int(SURE * len(free))
+    for _ in range(rounds):
+        for k, other in ((0, 1), (1, 0)):
+            rows = np.array(sorted(free - lessons[other].keys()), int)
+            if count and len(rows) > 2 * count:
+                order = rows[np.argsort(learn(k).logits(views[k][rows]), kind="stable")]
+                share = labels[taught].mean()
+                low, high = int(count * (1 - share)) + 1, int(count * share) + 1
+                lessons[other] |= dict.fromkeys(order[:low].tolist(), 0)
+                lessons[other] |= dict.fromkeys(order[-high:].tolist(), 1)
+    return [learn(k).calibrated(views[k][aside], labels[aside]) for k in (0, 1)]
+
+
+def _features(text: str, lang: str, source: str) -> tuple[Column, Column]:
+    @F.pandas_udf("array<double>")
+    def words(texts: pd.Series) -> pd.Series:
+        return pd.Series([text_view(t or "") for t in texts], dtype=object)
+
+    @F.pandas_udf("array<double>")
+    def page(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.Series:
+        return pd.Series([page_view(t or "", a, b) for t, a, b in zip(texts, langs, sources)],
+                         dtype=object)
+
+    return words(text), page(text, lang, source)
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """``doc_id``, ``score`` (chance of good quality), and the ``text_score`` and
+    ``page_score`` of each view, for every row of ``docs``.
+
+    ``docs`` has ``doc_id, text, lang, source`` and ``labels`` has ``doc_id,
+    quality`` (0 or 1; other rows teach nothing). A null text counts as empty, a
+    null language or source as a value of its own. Repeated rows get equal
+    scores. Fails if the labels don't hold both classes. The documents learnt
+    from are drawn by a hash of their id, ``LABELLED`` and ``UNLABELLED`` of them
+    at most, give or take chance.
+    """
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(
+        F.max("quality").alias("quality"))
+    total, marked = docs.count(), known.count()
+    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("quality")), F.lit(1 << 30)) / (1 << 30)
+    rows = docs.select("doc_id", "text", "lang", "source")
+    chosen = rows.where(draw < LABELLED / max(marked, 1)).join(
+        known.where(draw < LABELLED / max(marked, 1)), "doc_id")
+    others = rows.where(draw < UNLABELLED / max(total, 1)).join(known, "doc_id", "left_anti")
+    words, page = _features("text", "lang", "source")
+    sample = chosen.unionByName(others.withColumn("quality", F.lit(-1))).select(
+        "doc_id", "quality", words.alias("words"), page.alias("page")).toPandas()
+    sample = sample.sort_values("doc_id", kind="stable")
+    marks = sample["quality"].to_numpy()
+    if not {0, 1} <= set(marks.tolist()):
+        raise ValueError("labels of both classes are needed")
+    models = co_train([np.stack(sample["words"]), np.stack(sample["page"])], marks, rounds)
+    prior = float(np.log((marks == 1).sum() / (marks == 0).sum()))
+    shared = docs.sparkSession.sparkContext.broadcast((models, prior))
+
+    @F.pandas_udf("score double, text_score double, page_score double")
+    def score(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.DataFrame:
+        (by_text, by_page), base = shared.value
+        texts = texts.fillna("")
+        a = by_text.logits(np.stack([text_view(t) for t in texts]))
+        b = by_page.logits(np.stack([page_view(*r) for r in zip(texts, langs, sources)]))
+        return pd.DataFrame({name: 1 / (1 + np.exp(-np.clip(v, -30, 30))) for name, v in
+                             (("score", a + b - base), ("text_score", a), ("page_score", b))})
+
+    return rows.select("doc_id", score("text", "lang", "source").alias("s")).select("doc_id", "s.*")
+
+
+def quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of all documents."""
+    return quality_scores(read(spark, folder, "documents"), read(spark, folder, "labels"))
