@@ -29,7 +29,7 @@ LENGTH = 100
 GRAM = 16
 SHALLOW_WORDS = 4
 CONTEXTS_PER_GROUP = 20_000
-RUN_BYTES = 1 << 20
+ANCHORS_AT_ONCE, ROWS_AT_ONCE = 1 << 20, 50_000
 
 
 def _spread(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -177,7 +177,7 @@ def _found_anchors(length: int):
                           for a, e in zip(at.tolist(), ends.tolist())]
                 parts.append((keys.view(np.int64), np.array(around, np.uint64).view(np.int64),
                               np.full(len(at), doc), at << 8 | (ends - at)))
-                if sum(len(p[0]) for p in parts) > RUN_BYTES:
+                if sum(len(p[0]) for p in parts) > ANCHORS_AT_ONCE:
                     yield _frame(parts)
                     parts = []
             if parts:
@@ -191,6 +191,12 @@ def _frame(parts: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame({n: np.concatenate(c) for n, c in zip(names, zip(*parts))})
 
 
+def _context_frame(rows: list[tuple]) -> pd.DataFrame:
+    keys, *others = zip(*rows)
+    return pd.DataFrame({"key": pd.array(keys, "Int64")} | dict(
+        zip(("doc", "anchor", "left", "context"), others)))
+
+
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     runs: list[tuple[int, int]] = []
     for start, end in sorted(spans):
@@ -229,8 +235,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def cut(batches):
         for batch in batches:
+            rows: list[tuple] = []
             for doc, text, places in zip(batch["doc"], batch["text"], batch["at"]):
-                rows = []
                 for key, place, many in ((p["key"], p["place"], p["many"]) for p in places):
                     a, right = place >> 8, place & 255
                     first = max(a - reach, 0)
@@ -239,9 +245,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     else:  # each window on its own
                         rows += [(None, doc, s, 0, xxhash.xxh3_128_digest(text[s:s + length]))
                                  for s in range(first, min(a, len(text) - length) + 1)]
-                keys, *others = zip(*rows)
-                yield pd.DataFrame({"key": pd.array(keys, "Int64")} | dict(
-                    zip(("doc", "anchor", "left", "context"), others)))
+                if len(rows) > ROWS_AT_ONCE:
+                    yield _context_frame(rows)
+                    rows = []
+            if rows:
+                yield _context_frame(rows)
 
     contexts = written(texts.join(at, "doc").mapInPandas(
         cut, "key long, doc long, anchor long, left int, context binary"), "contexts")

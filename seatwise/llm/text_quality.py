@@ -50,6 +50,26 @@ def page_view(text: str, lang: str | None, source: str | None) -> np.ndarray:
                            [len(set(lines)) / len(lines), text.count("|") / len(lines)]))
 
 
+def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: np.ndarray,
+              start: np.ndarray) -> np.ndarray:
+    """Coefficients of least penalised loss, drawn towards ``start``; Newton
+    steps are halved until they lower the loss."""
+    def loss(w: np.ndarray) -> float:
+        return (weight * np.logaddexp(0, np.where(y == 1, -1, 1) * (x @ w))).sum() + (
+            ridge * (w - start) ** 2).sum() / 2
+
+    w = start
+    for _ in range(20):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        slope = x.T @ (weight * (p - y)) + ridge * (w - start)
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(ridge), slope)
+        size = next((s for s in 0.5 ** np.arange(12) if loss(w - s * step) < loss(w)), 0)
+        if not size:
+            break
+        w = w - size * step
+    return w
+
+
 @dataclass
 class Linear:
     """Logistic regression on standardised features, with calibration."""
@@ -61,17 +81,11 @@ class Linear:
 
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> Linear:
-        """Newton steps on the penalised likelihood, both classes weighing the same."""
+        """Penalised regression in which both classes weigh the same."""
         mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-6
         ones = np.hstack(((x - mean) / spread, np.ones((len(x), 1))))
         share = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9))
-        w = np.zeros(ones.shape[1])
-        ridge = np.full(len(w), penalty)
-        for _ in range(15):
-            p = 1 / (1 + np.exp(-np.clip(ones @ w, -30, 30)))
-            slope = ones.T @ (share * (p - y)) + ridge * w
-            curve = (ones * (share * p * (1 - p))[:, None]).T @ ones + np.diag(ridge)
-            w -= np.linalg.solve(curve, slope)
+        w = _logistic(ones, y, share, np.full(ones.shape[1], penalty), np.zeros(ones.shape[1]))
         return cls(w[:-1] / spread, float(w[-1] - (w[:-1] * mean / spread).sum()))
 
     def logits(self, x: np.ndarray) -> np.ndarray:
@@ -80,11 +94,8 @@ class Linear:
     def calibrated(self, x: np.ndarray, y: np.ndarray) -> Linear:
         """The same classifier with scores that match the labels' frequencies."""
         raw = self.logits(x)[:, None]
-        p, w = np.hstack((raw, np.ones_like(raw))), np.array([1.0, 0.0])
-        for _ in range(15):
-            q = 1 / (1 + np.exp(-np.clip(p @ w, -30, 30)))
-            curve = (p * (q * (1 - q))[:, None]).T @ p + 0.1 * np.eye(2)
-            w -= np.linalg.solve(curve, p.T @ (q - y) + 0.1 * (w - [1.0, 0.0]))
+        w = _logistic(np.hstack((raw, np.ones_like(raw))), y, np.ones(len(y)), np.full(2, 0.1),
+                      np.array([1.0, 0.0]))
         return Linear(self.weights, self.bias, float(w[0]), float(w[1]))
 
 
