@@ -2,13 +2,11 @@
 
 A window partitioned by a key sends every row of that key to one task, so a
 key holding a third of all rows becomes a third of the job on one core. Here
-each key is cut into chunks by an order-preserving function of the first
-order column: the second of a timestamp, a prefix of a text, a range of a
-number. Each (key, chunk) is counted in its own window partition, and a
-small table of per-chunk totals, one row per (key, chunk), supplies the
-offset every chunk starts from. Chunks are a function of the data alone, so
-every consumer and every retry agrees on them; for a hot key their number is
-bounded by the time span (or the id space), not by the row count.
+the rows are range-partitioned once by key and order, from boundaries that
+Spark samples from the data, and written to the checkpoint folder. Each piece
+of a key is counted on its own, and a table with one total per key and piece
+supplies the count that every piece starts from. A key has at most as many
+pieces as there are partitions, whatever its values look like.
 """
 
 from __future__ import annotations
@@ -16,29 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
-from pyspark.sql import types as T
 
-_CHUNK = "_chunk"
-TEXT_PREFIX = 8
-NUMBER_SPAN = 1024
-
-
-def _order(cols: list) -> list[Column]:
-    return [c if isinstance(c, Column) else F.col(c) for c in cols]
+from seatwise.session import checkpoint_root
 
-
-def order_chunk(df: DataFrame, first: str) -> Column:
-    """An order-preserving coarse bucket of column ``first``."""
-    dtype = df.schema[first].dataType
-    col = F.col(first)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_seconds(col) if isinstance(dtype, T.TimestampType) else \
-            F.unix_seconds(col.cast("timestamp"))
-    if isinstance(dtype, T.StringType):
-        return F.substring(col, 1, TEXT_PREFIX)
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return F.floor(col / NUMBER_SPAN)
-    return F.lit(0)
+_CHUNK = "_chunk"
 
 
 def running_totals(df: DataFrame, keys: list[str], order: list[str],
@@ -50,13 +29,16 @@ def running_totals(df: DataFrame, keys: list[str], order: list[str],
     ``order`` must make rows of one key distinct, or ties are broken
     arbitrarily. The result keeps every input row.
     """
-    order_cols = _order(order)
+    checkpoint_root(df.sparkSession)
     names = list(weights)
     tmp = {name: f"_w_{i}" for i, name in enumerate(names)}
-    chunked = df.withColumn(_CHUNK, order_chunk(df, order[0]))
+    chunked = df
     for name in names:
         chunked = chunked.withColumn(tmp[name], weights[name].cast("long"))
-    within = Window.partitionBy(*keys, _CHUNK).orderBy(*order_cols).rowsBetween(
+    # The pieces are fixed by writing them, so every use below agrees on them.
+    chunked = chunked.repartitionByRange(*keys, *order).withColumn(
+        _CHUNK, F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy(*keys, _CHUNK).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = chunked
     for name in names:

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.times import utc_day, utc_floor
-from seatwise.plans.metrics import retain
+from seatwise.plans.metrics import retain, rewrite_by_day
+from seatwise.session import fresh_dir
 from seatwise.sources.tables import Tables
 
 # One number-unit part of a duration such as 1m2.5s: the number, then one of
 # the units ns, us, µs (U+00B5), μs (U+03BC), ms, s, m, h.
 _PART = r"(\d+\.?\d*|\.\d+)(ns|us|\x{00B5}s|\x{03BC}s|ms|s|m|h)"
-_DURATION = r"\A[+-]?(?:" + _PART.replace("(", "(?:") + r")+\z"
+_DURATION = r"\A(?:" + _PART.replace("(", "(?:") + r")+\z"
 # Microseconds in one unit of each duration suffix.
 UNIT_MICROS = {"ns": 0.001, "us": 1.0, "µs": 1.0, "μs": 1.0, "ms": 1000.0,
                "s": 1_000_000.0, "m": 60_000_000.0, "h": 3_600_000_000.0}
@@ -30,9 +31,7 @@ def duration_micros(text: Column) -> Column:
     parts = F.arrays_zip(numbers.alias("n"), units.alias("u"))
     total = F.aggregate(parts, F.lit(0.0),
                         lambda acc, p: acc + p["n"].cast("double") * F.element_at(factors, p["u"]))
-    sign = F.when(text.startswith("-"), F.lit(-1.0)).otherwise(F.lit(1.0))
-    return (F.when(text == "0", F.lit(0.0))
-            .when(text.rlike(_DURATION), sign * total))
+    return F.when(text.rlike(_DURATION), total)
 
 
 def response_class(status: Column) -> Column:
@@ -54,7 +53,9 @@ def read_access_logs(log: DataFrame) -> DataFrame:
 
 
 def read_access_logs_job(spark: SparkSession, root: str) -> DataFrame:
-    return read_access_logs(Tables(spark, root).raw("access_log"))
+    folder = fresh_dir(spark, "access_logs")
+    write_access_logs(read_access_logs(Tables(spark, root).raw("access_log")), folder)
+    return spark.read.parquet(folder).drop("day")
 
 
 def write_access_logs(typed: DataFrame, out_dir: str) -> None:
@@ -136,7 +137,8 @@ def retain_logs(log: DataFrame, as_of: dt.datetime = dt.datetime(2024, 1, 20, tz
 
 
 def retain_logs_job(spark: SparkSession, root: str) -> DataFrame:
-    return retain_logs(Tables(spark, root).raw("access_log"))
+    return rewrite_by_day(retain_logs(Tables(spark, root).raw("access_log")), "time",
+                          fresh_dir(spark, "retained_logs"))
 
 
 RETAIN_LOGS_SQL = """

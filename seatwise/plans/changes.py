@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.plans.common import SNAPSHOT_TIME, live, ts_lit
+from seatwise.plans.rulebook import publish
 from seatwise.sources.tables import SCHEMAS, Tables
 
 COHORT_SUFFIX = "@uni.example"
@@ -37,7 +38,10 @@ def bulk_enroll(users: DataFrame, confs: DataFrame, registrations: DataFrame,
 
 def bulk_enroll_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return bulk_enroll(t.distinct("users"), t.distinct("conferences"), t.raw("registrations"))
+    held = t.raw("registrations")
+    added = bulk_enroll(t.distinct("users"), t.distinct("conferences"), held)
+    return publish(spark, "bulk_enroll", added,
+                   registrations=held.unionByName(added.select(held.columns)))
 
 
 BULK_ENROLL_SQL = """
@@ -61,7 +65,8 @@ def bulk_soft_delete(confs: DataFrame, pattern: str = "%(snake_case edition)",
 
 
 def bulk_soft_delete_job(spark: SparkSession, root: str) -> DataFrame:
-    nxt = bulk_soft_delete(Tables(spark, root).distinct("conferences"))
+    nxt = publish(spark, "bulk_soft_delete",
+                  bulk_soft_delete(Tables(spark, root).distinct("conferences")))
     return nxt.select("id", "title", "status", "starts_at", "ends_at", "host_id", "updated_at",
                       "deleted_at")
 
@@ -124,15 +129,10 @@ def purge_users(users: DataFrame, confs: DataFrame, registrations: DataFrame,
 
 def purge_users_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return purge_users(t.distinct("users"), t.distinct("conferences"),
+    report, tables = purge_users(t.distinct("users"), t.distinct("conferences"),
                        t.raw("registrations").dropDuplicates(), t.distinct("feedbacks"),
-                       t.raw("auth_sessions").dropDuplicates())[0]
-
-
-def write_snapshots(tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Write next snapshots side by side into a new folder."""
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
+                       t.raw("auth_sessions").dropDuplicates())
+    return publish(spark, "purge_users", report, **tables)
 
 
 PURGE_USERS_SQL = """

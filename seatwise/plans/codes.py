@@ -23,7 +23,7 @@ from seatwise.plans.accounts import (EMAIL_ALREADY_REGISTERED, SESSION_TTL, USER
                                      _ttl, account_by_email, merge_logins, session_token)
 from seatwise.plans.common import live
 from seatwise.plans.rulebook import (FAIL_PARSE_REQUEST, NOT_FOUND, VALIDATION_ERROR,
-                                     commands_for, member, typed_ok, when)
+                                     commands_for, member, typed_ok, when, publish)
 from seatwise.sources.tables import Tables
 
 CODE_TTL = dt.timedelta(minutes=10)
@@ -126,8 +126,8 @@ def process_signups(requests: DataFrame, code_events: DataFrame, users: DataFram
                     ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(outcomes, next users, next sessions) of the sign-up flows.
 
-    Issue: refused with EMAIL_ALREADY_REGISTERED for an email a live account
-    holds, else a code is drawn. Check: INVALID_OTP unless the code matches;
+    Issue: refused with EMAIL_ALREADY_REGISTERED for an email that a live account
+    or an earlier sign-up of this batch holds, else a code is drawn. Check: INVALID_OTP unless the code matches;
     the code is kept. Register: INVALID_OTP unless it matches; the code is
     consumed, then an email already taken (by a live account or an earlier
     sign-up of this batch) is EMAIL_ALREADY_REGISTERED; otherwise a plain
@@ -142,6 +142,15 @@ def process_signups(requests: DataFrame, code_events: DataFrame, users: DataFram
     held = live(users).select("email").distinct().withColumn("_held", F.lit(True))
     flows = (flows.join(held, "email", "left")
              .withColumn("_issue_ok", ~((F.col("step") == "issue") & F.col("_held").isNotNull())))
+    # The first account of an email depends on earlier steps only. Once it is
+    # known, later requests for a code are refused and the flows are replayed.
+    opened = (flows.join(_replay_with_history(flows, code_events), "cmd_id")
+              .where((F.col("step") == "register") & (F.col("outcome") == "ok"))
+              .groupBy("email").agg(F.min(F.struct("ts", "cmd_id")).alias("_opened")))
+    flows = (flows.join(opened, "email", "left").withColumn(
+        "_taken", F.col("_held").isNotNull()
+        | F.coalesce(F.struct("ts", "cmd_id") > F.col("_opened"), F.lit(False)))
+        .withColumn("_issue_ok", ~((F.col("step") == "issue") & F.col("_taken"))))
     verdict = _replay_with_history(flows, code_events)
     judged = flows.join(verdict, "cmd_id", "left")
     redeemed = (judged.where((F.col("step") == "register") & (F.col("outcome") == "ok")))
@@ -151,7 +160,7 @@ def process_signups(requests: DataFrame, code_events: DataFrame, users: DataFram
     judged = judged.join(firsts, "cmd_id", "left")
     code = F.coalesce(
         F.col("_pre"),
-        when((F.col("step") == "issue") & F.col("_held").isNotNull(), EMAIL_ALREADY_REGISTERED),
+        when((F.col("step") == "issue") & F.col("_taken"), EMAIL_ALREADY_REGISTERED),
         when((F.col("step") != "issue") & (F.col("outcome") != "ok"), INVALID_OTP),
         when((F.col("step") == "register") & F.col("_created").isNull(),
              EMAIL_ALREADY_REGISTERED))
@@ -173,8 +182,9 @@ def process_signups(requests: DataFrame, code_events: DataFrame, users: DataFram
 
 def process_signups_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return process_signups(t.raw("api_requests"), t.raw("code_events"), t.distinct("users"),
-                           t.raw("auth_sessions").dropDuplicates())[0]
+    outcomes, users, auth_sessions = process_signups(t.raw("api_requests"), t.raw("code_events"), t.distinct("users"),
+                           t.raw("auth_sessions").dropDuplicates())
+    return publish(spark, "process_signups", outcomes, users=users, auth_sessions=auth_sessions)
 
 
 def process_resets(requests: DataFrame, code_events: DataFrame, users: DataFrame,
@@ -217,8 +227,9 @@ def process_resets(requests: DataFrame, code_events: DataFrame, users: DataFrame
 
 def process_resets_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return process_resets(t.raw("api_requests"), t.raw("code_events"), t.distinct("users"),
-                          t.raw("auth_sessions").dropDuplicates())[0]
+    outcomes, users, auth_sessions = process_resets(t.raw("api_requests"), t.raw("code_events"), t.distinct("users"),
+                          t.raw("auth_sessions").dropDuplicates())
+    return publish(spark, "process_resets", outcomes, users=users, auth_sessions=auth_sessions)
 
 
 __all__ = ["replay_codes", "replay_code_events", "process_signups", "process_resets", "_ttl"]

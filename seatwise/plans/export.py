@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.times import utc_text
 from seatwise.plans.common import host_names, live, seats_taken
+from seatwise.plans.rulebook import publish
+from seatwise.session import fresh_dir
 from seatwise.sources.tables import Tables
 
 TEXT = ["title", "description", "speaker_name", "speaker_title", "target_audience", "status"]
@@ -50,7 +52,10 @@ def conference_documents(confs: DataFrame, users: DataFrame, pairs: DataFrame) -
 
 def export_conferences_json_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return conference_documents(t.live("conferences"), t.distinct("users"), t.pairs())
+    docs = publish(spark, "conference_documents", conference_documents(
+        t.live("conferences"), t.distinct("users"), t.pairs()))
+    write_documents(docs, fresh_dir(spark, "conference_documents_json"))
+    return docs
 
 
 def write_documents(docs: DataFrame, out_dir: str) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from seatwise.functions.times import utc_day
 from seatwise.plans.common import ts_lit
+from seatwise.session import fresh_dir
 from seatwise.sources.tables import Tables
 
 GRID_START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -170,7 +171,8 @@ def retain_samples(samples: DataFrame, as_of: dt.datetime = GRID_END,
 
 
 def retain_samples_job(spark: SparkSession, root: str) -> DataFrame:
-    return retain_samples(Tables(spark, root).raw("metric_samples"))
+    return rewrite_by_day(retain_samples(Tables(spark, root).raw("metric_samples")), "ts",
+                          fresh_dir(spark, "retained_samples"))
 
 
 RETAIN_SAMPLES_SQL = """
@@ -179,21 +181,12 @@ WHERE ts >= TIMESTAMPTZ '2024-01-08 00:00:00+00'
 """
 
 
-def rewrite_by_day(df: DataFrame, ts_col: str, out_dir: str) -> None:
-    """Write a table partitioned by UTC day of ``ts_col`` into a new folder."""
+def rewrite_by_day(df: DataFrame, ts_col: str, out_dir: str) -> DataFrame:
+    """Write a table partitioned by UTC day of ``ts_col`` into a new folder and
+    read it back, so that days beyond the retention have no partition."""
     (df.withColumn("day", utc_day(F.col(ts_col))).write.mode("errorifexists")
      .partitionBy("day").parquet(out_dir))
-
-
-def retained_partitions(spark: SparkSession, path: str, ts_col: str, as_of: dt.datetime,
-                        max_age: dt.timedelta) -> DataFrame:
-    """Read a day-partitioned table keeping only days at or after the
-    boundary's day (whole older partitions are pruned, never read), then the
-    exact boundary on the first kept day."""
-    boundary = as_of - max_age
-    return (spark.read.parquet(path)
-            .where(F.col("day") >= F.lit(boundary.date()))
-            .where(F.col(ts_col) >= ts_lit(boundary)))
+    return df.sparkSession.read.parquet(out_dir).select(df.columns)
 
 
 COUNTER_RATE_SQL = """

@@ -13,9 +13,9 @@ from seatwise.functions.params import as_bool, as_int, bool_ok, cursor, int_ok,
 from seatwise.functions.patterns import contains_pattern
 from seatwise.functions.times import parse_rfc3339
 from seatwise.operators.paging import MAX_PAGE, seek_pages, window_pages
-from seatwise.operators.serial import RoundLimitExceeded
 from seatwise.operators.ranking import rank_within
 from seatwise.plans.common import host_names, live, seats_taken
+from seatwise.plans.rulebook import publish
 from seatwise.session import checkpoint_root
 from seatwise.sources.requests import FAIL_PARSE_REQUEST, query_map, requests_for, route_segment
 from seatwise.sources.tables import CONFERENCE_CORE, USER_NAMES, Tables
@@ -235,10 +235,6 @@ def schedule_page_info_job(spark: SparkSession, root: str) -> DataFrame:
 # -- catalog -----------------------------------------------------------------
 
 SEEK_BLOCK = 64
-# Up to this many listed conferences, reading a request's whole status slice
-# in one join pass costs less than one round of block seeks.
-JOIN_CATALOG_LIMIT = 20_000
-MAX_SEEK_ROUNDS = 64
 # Seek kinds: the catalog order (by start or by id) and the seek direction.
 BY_START_UP, BY_START_DOWN, BY_ID_UP, BY_ID_DOWN = 0, 1, 2, 3
 
@@ -252,14 +248,14 @@ def _catalog_filter() -> Column:
             & (F.col("_past") | (F.col("ends_at") > F.col("ts"))))
 
 
-def _join_catalog(requests: DataFrame, listed: DataFrame) -> DataFrame:
-    """Every request paired with every listed conference of its status that
-    passes its filters and lies beyond its cursor, with the seek key."""
+def _join_host(requests: DataFrame, listed: DataFrame) -> DataFrame:
+    """Every request for one host paired with that host's conferences that pass
+    its filters and lie beyond its cursor, with the seek key."""
     away = F.col("_descending") != F.col("_backward")
     pos = F.when(F.col("_by_start"), F.col("pos_start")).otherwise(F.col("pos_id"))
     cur = F.when(F.col("_by_start"), F.col("_c_start")).otherwise(F.col("_c_id"))
-    return (requests.join(listed, (F.col("status") == F.col("c_status")) & _catalog_filter(),
-                          "inner")
+    return (requests.join(listed, (F.col("_host") == F.col("host_id"))
+                          & (F.col("status") == F.col("c_status")) & _catalog_filter(), "inner")
             .withColumn("_seek", F.when(away, -pos).otherwise(pos))
             .where(F.col("_cursor").isNull()
                    | (cur.isNotNull() & (F.col("_seek") > F.when(away, -cur).otherwise(cur)))))
@@ -305,9 +301,7 @@ def _seek_catalog(requests: DataFrame, listed: DataFrame) -> DataFrame:
             "seats", "seats_taken", "starts_at", "ends_at", "host_id", "host_name"]
     cond = _catalog_filter() & (F.col("_c").isNull() | (F.col("_seek") > F.col("_c")))
     found = None
-    for _ in range(MAX_SEEK_ROUNDS):
-        if open_.isEmpty():
-            break
+    while not open_.isEmpty():
         probe = open_.withColumn("_blk", F.explode(F.sequence(
             F.col("_lo"), F.least(F.col("_lo") + F.col("_width") - 1, F.col("_last")))))
         hits = (probe.join(variants, (F.col("status") == F.col("c_status"))
@@ -326,9 +320,6 @@ def _seek_catalog(requests: DataFrame, listed: DataFrame) -> DataFrame:
                  .withColumn("_lo", F.col("_lo") + F.col("_width"))
                  .withColumn("_width", F.col("_width") * 2)
                  .drop("_have")).checkpoint()
-    else:
-        if not open_.isEmpty():
-            raise RoundLimitExceeded(f"catalog seek did not finish in {MAX_SEEK_ROUNDS} rounds")
     if found is None:
         found = variants.limit(0).select(
             F.lit(None).cast("long").alias("cmd_id"), F.lit(None).cast("long").alias("limit"),
@@ -339,17 +330,14 @@ CATALOG_STATUSES = ["pending", "approved", "rejected"]
 
 
 def catalog_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
-                  pairs: DataFrame, strategy: str = "auto") -> tuple[DataFrame, DataFrame]:
+                  pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Answer every catalog query: filters, row security, keyset paging.
 
     A plain user asking for a status other than approved sees only the
     conferences they host, and naming another host is FORBIDDEN_USER.
 
-    ``strategy`` picks how candidates are found: ``join`` pairs every request
-    with every listed conference of its status in one pass, ``seek`` scans
-    catalog blocks from each cursor (see :func:`_seek_catalog`), and
-    ``auto`` joins only while the listed catalog has at most
-    ``JOIN_CATALOG_LIMIT`` conferences, so a request never reads more.
+    Requests limited to one host join on that host; all others scan blocks of
+    the catalog from their cursor (see :func:`_seek_catalog`).
     ``order_by=starts_at`` sorts by (starts_at, id), ``created_at`` by id
     (ids are time-ordered); ``after_id`` keeps keys beyond the cursor in the
     listing direction and ``before_id`` keys before it.
@@ -397,9 +385,10 @@ def catalog_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
                       F.col("status").alias("c_status"), "seats",
                       F.coalesce("seats_taken", F.lit(0).cast("long")).alias("seats_taken"),
                       "starts_at", "ends_at", "host_id", "host_name", "pos_start", "pos_id"))
-    if strategy == "auto":
-        strategy = "join" if listed.count() <= JOIN_CATALOG_LIMIT else "seek"
-    joined = _seek_catalog(ok, listed) if strategy == "seek" else _join_catalog(ok, listed)
+    listed = listed.checkpoint()
+    found = _seek_catalog(ok.where(F.col("_host").isNull()), listed)
+    joined = found.unionByName(_join_host(ok.where(F.col("_host").isNotNull()), listed)
+                               .select(found.columns))
     rows, env = window_pages(joined, ok, "conference_id")
     return (rows.select("cmd_id", "rank", "conference_id", "title",
                         F.col("c_status").alias("status"), "seats", "seats_taken", "starts_at",
@@ -408,8 +397,9 @@ def catalog_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
 
 def catalog_pages_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return catalog_pages(t.raw("api_requests"), t.distinct("conferences", CONFERENCE_CORE), t.distinct("users", USER_NAMES),
-                         t.pairs())[0]
+    rows, envelopes = catalog_pages(t.raw("api_requests"), t.distinct("conferences", CONFERENCE_CORE), t.distinct("users", USER_NAMES),
+                         t.pairs())
+    return publish(spark, "catalog_pages", rows, envelopes=envelopes)
 
 
 def catalog_page_info_job(spark: SparkSession, root: str) -> DataFrame:

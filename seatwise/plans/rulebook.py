@@ -11,13 +11,14 @@ every later one sees the effect; no iteration is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.auth import auth_error
 from seatwise.sources.requests import (FAIL_PARSE_REQUEST, body_object, is_json_boolean,
                                        is_json_integer, is_json_string, requests_for,
                                        route_segment)
+from seatwise.session import fresh_dir
 
 VALIDATION_ERROR = "VALIDATION_ERROR"
 NOT_FOUND = "NOT_FOUND"
@@ -79,10 +80,15 @@ def first_winners(cmds: DataFrame, key: list[str], candidate: Column) -> DataFra
             .drop("_winner"))
 
 
-def write_table(df: DataFrame, out_dir: str) -> None:
-    """Write a next snapshot into a new folder; existing data is never replaced."""
-    df.write.mode("errorifexists").parquet(out_dir)
+def publish(spark: SparkSession, job: str, result: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Write a job's result and its other tables side by side into a new folder
+    under the checkpoint root, and return the result as written. Existing data
+    is never replaced."""
+    folder = fresh_dir(spark, job)
+    for name, df in {"result": result, **tables}.items():
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(result.schema).parquet(f"{folder}/result.parquet")
 
 
 __all__ = ["FAIL_PARSE_REQUEST", "VALIDATION_ERROR", "NOT_FOUND", "FORBIDDEN_USER", "order",
-           "commands_for", "member", "typed_ok", "when", "first_winners", "write_table"]
+           "commands_for", "member", "typed_ok", "when", "first_winners", "publish"]

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FAIL_PARSE_REQUEST = "FAIL_PARSE_REQUEST"
+# JSON as the standard has it: double quotes and plain numbers only.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def action(method: Column, route: Column) -> Column:
@@ -28,7 +30,8 @@ def route_segment(route: Column, path: Column, placeholder: str = ":id") -> Colu
 def _object_entries(body: Column) -> Column:
     # Wrapping the body in brackets makes trailing text or a second value
     # invalid JSON, so exactly one object parses to an array of size one.
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>")
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>",
+                          STRICT_JSON)
     return F.when((F.size(wrapped) == 1) & F.element_at(wrapped, 1).isNotNull(),
                   F.element_at(wrapped, 1))
 
@@ -80,8 +83,10 @@ def is_json_string(body: Column, member: str) -> Column:
 
 
 def is_json_integer(body: Column, member: str) -> Column:
+    """The member is absent, null, or a whole number that fits an int column."""
     t = json_member_type(body, member)
-    return t.isNull() | (t == "BIGINT") | (t == "VOID") | t.startswith("DECIMAL")
+    fits = F.try_variant_get(F.try_parse_json(body), f"$.{member}", "int").isNotNull()
+    return t.isNull() | (t == "VOID") | ((t == "BIGINT") & fits)
 
 
 def is_json_boolean(body: Column, member: str) -> Column:
@@ -103,7 +108,7 @@ def parse_commands(requests: DataFrame) -> DataFrame:
     token_expires_at, fields (map of member or query values), error_code
     (FAIL_PARSE_REQUEST when a present body is not exactly one JSON object).
     """
-    return decode_requests(requests.dropDuplicates())
+    return decode_requests(requests.dropDuplicates(["cmd_id"]))
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
@@ -122,8 +127,7 @@ def decode_requests(requests: DataFrame) -> DataFrame:
 def requests_for(requests: DataFrame, method: str, route: str) -> DataFrame:
     """One row per ``cmd_id`` for one action; the filter reaches the scan.
 
-    Retried copies of a request are exact repeats, so removing repeated rows
-    leaves one row per command.
+    Retried copies of a request carry its ``cmd_id``, so one row of each stays.
     """
     return (requests.where((F.col("method") == method) & (F.col("route") == route))
-            .dropDuplicates())
+            .dropDuplicates(["cmd_id"]))

@@ -33,9 +33,9 @@ def test_duration_parsing(spark):
     assert got["824.2µs"] == 824.2 and got["12.5ms"] == 12500.0
     assert got["1.2s"] == 1_200_000.0 and got["1m2.5s"] == 62_500_000.0
     assert got["3μs"] == 3.0 and got["7us"] == 7.0 and abs(got["500ns"] - 0.5) < 1e-9
-    assert got["2h"] == 7_200_000_000.0 and got["0"] == 0.0
+    assert got["2h"] == 7_200_000_000.0
     assert got["abc"] is None and got["1.2"] is None and got[""] is None
-    assert got["-1.5s"] == -1_500_000.0 and got[".5s"] == 500_000.0
+    assert got["-1.5s"] is None and got["0"] is None and got[".5s"] == 500_000.0
 
 
 def test_latency_quantiles_within_rank_error(spark, medium):
