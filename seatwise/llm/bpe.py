@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.tables import read, runs
+from seatwise.llm.tables import read, runs, short_batches
 
 RUN_CHARS = 1 << 18
 BLOCK = 128
@@ -242,6 +242,7 @@ def _vocabulary(shared) -> Vocabulary:
 
 
 def _share(spark: SparkSession, path: str):
+    short_batches(spark)
     return spark.sparkContext.broadcast((path, read_ranks(path)))
 
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.tables import read, runs
+from seatwise.llm.tables import read, runs, short_batches
 
 DOCS_PER_LANGUAGE = 3000
 SEGMENT = 64
@@ -149,6 +149,7 @@ def detected(spark: SparkSession, model: LanguageModel, text: str | Column) -> C
     """A struct with the main language ``lang``, its ``score`` and the
     selected ``shares`` by language. A null text, or one without a letter, is
     ``und`` with score 0 and no shares."""
+    short_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double, shares map<string, double>")

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatwise.llm.tables import read, written
+from seatwise.llm.tables import read, short_batches, written
 
 LENGTH = 100
 GRAM = 16
@@ -214,6 +214,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     if not 32 < length < 256:
         raise ValueError("length must be between 33 and 255")
     reach = length - GRAM
+    short_batches(docs.sparkSession)
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc"), F.col(text_col).cast("binary").alias("text"))
     found = texts.mapInPandas(_found_anchors(length), "key long, around long, doc long, place long")

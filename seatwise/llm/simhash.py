@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatwise.llm.components import connected_components
-from seatwise.llm.tables import read, written
+from seatwise.llm.tables import read, short_batches, written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -90,6 +90,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component of their fingerprint, or null if no row near them has an id.
     Repeated rows share their component. Other columns are not read.
     """
+    short_batches(docs.sparkSession)
     prints = written(docs.select(F.col(id_col).alias("id"),
                                  fingerprint_of(text_col, words).alias("fingerprint")), "prints")
     nodes = written(prints.groupBy("fingerprint").agg(F.min("id").alias("node")), "nodes")

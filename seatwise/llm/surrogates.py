@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.tables import beside, read, written
+from seatwise.llm.tables import beside, read, short_batches, written
 
 # Titles before names, with the gender they tell; "" tells none.
 TITLES = {
@@ -215,6 +215,7 @@ def with_surrogates(docs: DataFrame, key: bytes, text_col: str = "text") -> Data
                            {(kind, canonical(kind, t[a:b])) for a, b, kind in entities(t)}]
                           for t in texts], dtype=object)
 
+    short_batches(docs.sparkSession)
     text_key = F.xxhash64(text_col)
     found = written(docs.select(text_key.alias("_text_key"), detect(text_col).alias("e"))
                     .select("_text_key", F.inline("e")).distinct(), "occurrences")

@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from seatwise.session import fresh_dir
 
 SMALL_ROWS = 100_000
+BATCH_SETTING, BATCH_DEFAULT, TEXTS_PER_BATCH = (
+    "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000")
+
+
+def short_batches(spark: SparkSession) -> None:
+    """Hand Python workers a thousand texts at a time. Spark's usual ten thousand
+    can fill a worker's memory with long texts; any other setting stays."""
+    if spark.conf.get(BATCH_SETTING) == BATCH_DEFAULT:
+        spark.conf.set(BATCH_SETTING, TEXTS_PER_BATCH)
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
