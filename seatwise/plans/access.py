@@ -54,8 +54,9 @@ def read_access_logs(log: DataFrame) -> DataFrame:
 
 def read_access_logs_job(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_dir(spark, "access_logs")
-    write_access_logs(read_access_logs(Tables(spark, root).raw("access_log")), folder)
-    return spark.read.parquet(folder).drop("day")
+    typed = read_access_logs(Tables(spark, root).raw("access_log"))
+    write_access_logs(typed, folder)
+    return spark.read.schema(typed.schema).parquet(folder).select(typed.columns)
 
 
 def write_access_logs(typed: DataFrame, out_dir: str) -> None:

@@ -186,7 +186,7 @@ def rewrite_by_day(df: DataFrame, ts_col: str, out_dir: str) -> DataFrame:
     read it back, so that days beyond the retention have no partition."""
     (df.withColumn("day", utc_day(F.col(ts_col))).write.mode("errorifexists")
      .partitionBy("day").parquet(out_dir))
-    return df.sparkSession.read.parquet(out_dir).select(df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(out_dir).select(df.columns)
 
 
 COUNTER_RATE_SQL = """
