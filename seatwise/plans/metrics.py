@@ -29,7 +29,7 @@ LOOKBACK_SECONDS = 300
 MICROS = 1_000_000
 
 
-def _micros(value: dt.datetime) -> int:
+def epoch_micros(value: dt.datetime) -> int:
     return int(value.timestamp()) * MICROS + value.microsecond
 
 
@@ -37,8 +37,8 @@ def _grid_times(lo: Column, hi: Column, start: dt.datetime, end: dt.datetime,
                 step_s: int) -> Column:
     """Grid times ``start + k * step`` (k >= 0, up to ``end``) with lo <= t < hi,
     all in epoch microseconds."""
-    s0, step = _micros(start), step_s * MICROS
-    k_max = (_micros(end) - s0) // step
+    s0, step = epoch_micros(start), step_s * MICROS
+    k_max = (epoch_micros(end) - s0) // step
     first = F.greatest(F.ceil((lo - s0) / step), F.lit(0))
     last = F.least(F.ceil((hi - s0) / step) - 1, F.lit(k_max))
     return F.when(first <= last, F.sequence(first, last))
@@ -59,7 +59,7 @@ def counter_rate(samples: DataFrame, start: dt.datetime = GRID_START,
     increase. Consecutive samples (a, b) answer the grid times from b's time
     up to, but excluding, the next sample or a's time plus the lookback.
     """
-    s0, step = _micros(start), step_s * MICROS
+    s0, step = epoch_micros(start), step_s * MICROS
     series = Window.partitionBy("metric", "instance").orderBy("_t")
     pairs = (_series(samples, metrics).where(~F.isnan("value"))
              .withColumn("_a", F.lag("value").over(series))
@@ -87,7 +87,7 @@ def gauge_series(samples: DataFrame, start: dt.datetime = GRID_START,
 
     A latest sample that is NaN is a stale marker and yields no row.
     """
-    s0, step = _micros(start), step_s * MICROS
+    s0, step = epoch_micros(start), step_s * MICROS
     series = Window.partitionBy("metric", "instance").orderBy("_t")
     spans = (_series(samples, metrics)
              .withColumn("_next", F.lead("_t").over(series))
@@ -130,6 +130,51 @@ FROM l JOIN s ON s.instance = l.instance AND s.ts = l.ts GROUP BY l.instance, l.
 """
 
 
+def _runs(rows: DataFrame, part: list[str]) -> DataFrame:
+    """Neighbouring rows of one state within ``part``, in ``ts`` order, as one
+    row each: ``down``, the first ``ts`` and the total of ``samples``."""
+    series = Window.partitionBy(*part).orderBy("ts")
+    turned = F.col("down") != F.lag("down").over(series)
+    return (rows.withColumn("_turn", F.coalesce(turned, F.lit(False)).cast("long"))
+            .withColumn("_run", F.sum("_turn").over(series))
+            .groupBy(*part, "_run")
+            .agg(F.first("down").alias("down"), F.min("ts").alias("ts"),
+                 F.sum("samples").alias("samples")).drop("_run"))
+
+
+def outages(samples: DataFrame) -> DataFrame:
+    """Every outage of every instance: a run of liveness samples of value 0.
+
+    It ends at the instance's next sample of another value, or is still open
+    (``ended_at`` null). Missing and NaN samples neither start nor end one. Runs
+    are found per day first, so a long history is spread over many tasks and
+    only its few runs are joined across days.
+    """
+    seen = (samples.where((F.col("metric") == "nginx_up") & ~F.isnan("value"))
+            .dropDuplicates(["instance", "ts"])
+            .select("instance", "ts", (F.col("value") == 0).alias("down"),
+                    F.lit(1).cast("long").alias("samples"), utc_day(F.col("ts")).alias("day")))
+    after = Window.partitionBy("instance").orderBy("ts")
+    return (_runs(_runs(seen, ["instance", "day"]), ["instance"])
+            .withColumn("ended_at", F.lead("ts").over(after)).where("down")
+            .select("instance", F.col("ts").alias("started_at"), "ended_at", "samples"))
+
+
+def outages_job(spark: SparkSession, root: str) -> DataFrame:
+    return outages(Tables(spark, root).raw("metric_samples"))
+
+
+OUTAGES_SQL = """
+WITH s AS (SELECT DISTINCT instance, ts, value = 0 AS down FROM metric_samples
+           WHERE metric = 'nginx_up' AND lower(value::VARCHAR) NOT LIKE '%nan%'),
+     n AS (SELECT *, min(CASE WHEN NOT down THEN ts END) OVER (
+               PARTITION BY instance ORDER BY ts
+               ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_up FROM s)
+SELECT instance, min(ts) AS started_at, next_up AS ended_at, count(*) AS samples
+FROM n WHERE down GROUP BY instance, next_up
+"""
+
+
 def label_values(samples: DataFrame, metric: str = "nginx_up") -> DataFrame:
     """Distinct instance texts of one metric."""
     return samples.where(F.col("metric") == metric).select("instance").distinct()

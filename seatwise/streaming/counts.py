@@ -5,15 +5,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.plans.access import response_class
 from seatwise.plans.common import live, ts_lit
-from seatwise.plans.metrics import COUNTERS, GRID_END, GRID_START
+from seatwise.plans.metrics import (COUNTERS, GRID_END, GRID_START, LOOKBACK_SECONDS, MICROS,
+                                    epoch_micros)
 from seatwise.sources.tables import Tables
-from seatwise.streaming.common import (StreamRun, VersionLog, is_marker, run_until_closed,
-                                       state_partitions)
+from seatwise.streaming.common import (BEFORE_FIRST, StreamRun, VersionLog, is_marker,
+                                       run_until_closed, state_partitions)
 
 
 def access_log_counts_stream(spark: SparkSession, root: str, delay: str = "5 seconds",
@@ -45,16 +46,21 @@ def access_log_stream_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def counter_rate_stream(spark: SparkSession, root: str, delay: str = "60 seconds",
                         start_at: dt.datetime = GRID_START, end_at: dt.datetime = GRID_END,
+                        step_s: int = 60, lookback_s: int = LOOKBACK_SECONDS,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Counter rates on the one-minute grid, each grid time t appended once
-    the watermark passes it.
+    """Counter rates on the grid ``start_at + k * step_s``, each grid time t
+    appended once the watermark passes it.
 
-    A grid time t reads the samples in (t - 5 min, t]: the sliding window
-    [t - 5 min + 1 us, t + 1 us). Its last two samples give the rate; a window
-    holds at most five minutes of scrapes, so the per-window list is bounded.
+    A grid time t reads the samples in (t - lookback, t]: a sliding window that
+    ends one microsecond after t. Its last two samples give the rate; a window
+    holds at most one lookback (or step, if longer) of scrapes, so the list of
+    each window is bounded.
     """
     run = StreamRun(spark, "counter-rate")
     one_us = F.expr("INTERVAL 1 MICROSECOND")
+    # Windows are at least as long as their step; older samples are left out below.
+    width_s = max(lookback_s, step_s)
+    offset = (epoch_micros(start_at) + 1 - width_s * MICROS) % (step_s * MICROS)
 
     def start():
         src = run.source(root, "metric_samples", max_files_per_trigger)
@@ -64,15 +70,16 @@ def counter_rate_stream(spark: SparkSession, root: str, delay: str = "60 seconds
                           & ~F.isnan("value")))
         last_two = F.slice(F.array_sort(F.collect_list(F.struct("ts", "value"))), -2, 2)
         windows = (samples.groupBy("metric", "instance",
-                                   F.window("ts", "5 minutes", "1 minute", "1 microsecond")
-                                   .alias("w"))
+                                   F.window("ts", f"{width_s} seconds", f"{step_s} seconds",
+                                            f"{offset} microseconds").alias("w"))
                    .agg(last_two.alias("_p")))
         a, b = F.col("_p")[0], F.col("_p")[1]
-        secs = (F.unix_micros(b["ts"]) - F.unix_micros(a["ts"])) / 1e6
+        secs = (F.unix_micros(b["ts"]) - F.unix_micros(a["ts"])) / MICROS
         rate = F.when(b["value"] >= a["value"], (b["value"] - a["value"]) / secs) \
             .otherwise(b["value"] / secs)
         t = F.col("w.end") - one_us
-        rates = (windows.where(F.size("_p") == 2)
+        recent = F.unix_micros(a["ts"]) > F.unix_micros(t) - lookback_s * MICROS
+        rates = (windows.where((F.size("_p") == 2) & recent)
                  .select("metric", "instance", t.alias("ts"), rate.alias("rate"))
                  .where(F.col("ts").between(ts_lit(start_at), ts_lit(end_at))))
         return (rates.writeStream.outputMode("append").format("parquet")
@@ -89,24 +96,26 @@ def counter_rate_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 def seats_taken_stream(spark: SparkSession, root: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Seats taken per conference kept current from the registration log.
+    """Seats taken of every live conference, kept current from the registration log.
 
     Pairs are de-duplicated in streaming state (a pair counts once however
-    often it recurs); each micro-batch's changed counts are merged into a new
-    version of the availability table, written once per batch id. The result
-    is the latest version joined with live conferences.
+    often it recurs). The availability table starts with all live conferences
+    and no seat taken; each micro-batch merges its changed counts into a new
+    version, written once per batch id. Pairs of other conferences count nowhere.
     """
     run = StreamRun(spark, "seats-taken")
     versions = VersionLog(spark, run.path("availability"))
 
+    def availability(taken: Column) -> list[Column]:
+        return [F.col("conference_id"), F.col("seats"), taken.alias("taken"),
+                (taken >= F.col("seats")).alias("is_full")]
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         if versions.committed(batch_id):
             return
-        previous = versions.read(versions.latest(batch_id))
-        changed = batch.select("conference_id", F.col("count").alias("taken"))
-        merged = changed if previous is None else (
-            previous.join(changed.select("conference_id"), "conference_id", "left_anti")
-            .unionByName(changed))
+        table = versions.read(versions.latest(batch_id))
+        merged = table.join(batch, "conference_id", "left").select(
+            *availability(F.coalesce("count", "taken")))
         versions.write(merged, batch_id)
 
     def start():
@@ -118,16 +127,12 @@ def seats_taken_stream(spark: SparkSession, root: str,
                 .option("checkpointLocation", run.checkpoint)
                 .trigger(availableNow=True).start())
 
+    confs = live(Tables(spark, root).distinct("conferences")).withColumnRenamed(
+        "id", "conference_id")
+    versions.write(confs.select(*availability(F.lit(0).cast("long"))), BEFORE_FIRST)
     with state_partitions(spark):
         start().awaitTermination()
-    latest = versions.read(versions.latest())
-    confs = live(Tables(spark, root).distinct("conferences")).select(
-        F.col("id").alias("conference_id"), "seats")
-    taken = latest if latest is not None else spark.createDataFrame(
-        [], "conference_id string, taken bigint")
-    return (confs.join(taken, "conference_id", "left")
-            .select("conference_id", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"),
-                    (F.coalesce("taken", F.lit(0)) >= F.col("seats")).alias("is_full")))
+    return versions.read(versions.latest()).select("conference_id", "taken", "is_full")
 
 
 def seats_taken_stream_job(spark: SparkSession, root: str) -> DataFrame:

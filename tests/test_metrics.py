@@ -19,6 +19,20 @@ def test_metric_selections(spark, medium):
     assert_same(metrics.retain_samples_job(spark, medium), medium, metrics.RETAIN_SAMPLES_SQL)
 
 
+def test_outages_match_sql(spark, medium):
+    assert_same(metrics.outages_job(spark, medium), medium, metrics.OUTAGES_SQL)
+
+
+def test_outage_over_midnights_is_one(spark):
+    start = dt.datetime(2024, 1, 5, 12)
+    values = [1.0, 0.0, 0.0, float("nan"), 0.0, 0.0, 1.0, 0.0]
+    rows = [("nginx_up", "a", start + dt.timedelta(hours=8 * i), v) for i, v in enumerate(values)]
+    got = metrics.outages(spark.createDataFrame(
+        rows + rows[:3], "metric string, instance string, ts timestamp, value double"))
+    assert sorted((r.started_at, r.ended_at, r.samples) for r in got.collect()) == [
+        (rows[1][2], rows[6][2], 4), (rows[7][2], None, 1)]
+
+
 def test_access_counts_and_retention(spark, medium):
     assert_same(access.response_class_counts_job(spark, medium), medium,
                 access.RESPONSE_CLASS_COUNTS_SQL)

@@ -1,17 +1,20 @@
 """Streams read as several micro-batches must end equal to the batch jobs."""
 
+import datetime as dt
 import os
 import shutil
 
 import pandas as pd
 import pytest
 
-from seatwise.plans import access, admissions, codes, metrics, session_replay
+from seatwise.plans import access, admissions, catalog, codes, metrics, session_replay
+from seatwise.sources.requests import parse_commands
+from seatwise.sources.tables import Tables
 from seatwise.streaming import commands as stream_commands
 from seatwise.streaming import counts as stream_counts
 from seatwise.streaming import replay as stream_replay
 
-STATIC = ["users", "conferences", "registrations", "feedbacks", "auth_sessions"]
+STATIC = ["users", "conferences", "feedbacks", "auth_sessions"]
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +24,7 @@ def split_root(small, tmp_path_factory):
     for name in STATIC:
         shutil.copy(os.path.join(small, f"{name}.parquet"), root / f"{name}.parquet")
     for name in ["api_requests", "code_events", "session_events", "metric_samples",
-                 "access_log"]:
+                 "access_log", "registrations"]:
         frame = pd.read_parquet(os.path.join(small, f"{name}.parquet"))
         folder = root / f"{name}.parquet"
         folder.mkdir()
@@ -59,6 +62,31 @@ def test_counts_and_rates_streams_equal_batch(spark, small, split_root):
     assert _rows(got, cols) == _rows(metrics.counter_rate_job(spark, small), cols)
 
 
+@pytest.mark.parametrize("step", [45, 600])
+def test_rate_stream_follows_start_and_step(spark, small, split_root, step):
+    grid = {"step_s": step, "end": dt.datetime(2024, 1, 23, tzinfo=dt.timezone.utc),
+            "start": dt.datetime(2024, 1, 5, 0, 0, 7, tzinfo=dt.timezone.utc)}
+    got = stream_counts.counter_rate_stream(spark, split_root, start_at=grid["start"],
+                                            end_at=grid["end"], step_s=step)
+    want = metrics.counter_rate(Tables(spark, small).raw("metric_samples"), **grid)
+    cols = ["metric", "instance", "ts", "rate"]
+    assert _rows(want, cols) and _rows(got, cols) == _rows(want, cols)
+
+
+def test_seats_taken_stream_equals_batch(spark, small, split_root):
+    got = stream_counts.seats_taken_stream(spark, split_root, max_files_per_trigger=1)
+    want = catalog.seat_availability_job(spark, small)
+    cols = ["conference_id", "taken", "is_full"]
+    assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_ingested_commands_equal_batch(spark, small, split_root):
+    got = stream_commands.ingest_command_stream(spark, split_root, max_files_per_trigger=1)
+    want = parse_commands(Tables(spark, small).raw("api_requests"))
+    cols = ["cmd_id", "error_code"]
+    assert _rows(got, cols) == _rows(want, cols)
+
+
 def test_admission_stream_equals_serial_batch(spark, small, split_root):
     got = stream_commands.run_commands_stream(spark, split_root, max_files_per_trigger=1)
     want = admissions.admit_registrations_job(spark, small)
