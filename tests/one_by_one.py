@@ -394,3 +394,78 @@ def record_logouts(root):
             holders.discard(r["requester_id"])
         out[r["cmd_id"]] = code
     return out
+
+
+ADDRESS = re.compile(r"[^\s@.]+(\.[^\s@.]+)*@[^\s@.]+(\.[^\s@.]+)+")
+
+
+def _wrong_type(body, names):
+    return body is None or any(not isinstance(body.get(n), (str, type(None))) for n in names)
+
+
+def _good_name(name):
+    return 3 <= len(name) <= 100 and name.isascii()
+
+
+def import_users(root):
+    """Error codes, and the accounts created as (name, email, role, time)."""
+    users = load(root, "users").drop_duplicates("id")
+    held = set(users[users.deleted_at.isna()].email)
+    out, added = {}, set()
+    for r in commands(root, "POST", "/api/v1/users"):
+        code, body = token_code(r, {"admin"}), parse_body(none(r["body"]))
+        if code is None and _wrong_type(body, ["name", "email", "password_hash", "role"]):
+            code = "FAIL_PARSE_REQUEST"
+        if code is None:
+            name, email = body.get("name") or "", body.get("email") or ""
+            if not (_good_name(name) and len(email) <= 320 and ADDRESS.fullmatch(email)
+                    and body.get("password_hash")
+                    and body.get("role") in ("user", "event_coordinator")):
+                code = "VALIDATION_ERROR"
+            elif email in held:
+                code = "EMAIL_ALREADY_REGISTERED"
+            else:
+                held.add(email)
+                added.add((name, email, body["role"], r["ts"]))
+        out[r["cmd_id"]] = code
+    return out, added
+
+
+def update_profiles(root):
+    """Error codes, and name and bio of every account afterwards."""
+    users = load(root, "users").drop_duplicates("id")
+    stored = {u.id: [none(u.name), none(u.bio)] for u in users.itertuples()}
+    live = set(users[users.deleted_at.isna()].id)
+    out = {}
+    for r in commands(root, "PATCH", "/api/v1/users/me"):
+        code, body = token_code(r, None), parse_body(none(r["body"]))
+        if code is None and _wrong_type(body, ["name", "bio"]):
+            code = "FAIL_PARSE_REQUEST"
+        if code is None:
+            name, bio = body.get("name"), body.get("bio")
+            if (name and not _good_name(name)) or len(bio or "") > 500:
+                code = "VALIDATION_ERROR"
+            elif r["requester_id"] not in live:
+                code = "NOT_FOUND"
+            else:
+                account = stored[r["requester_id"]]
+                account[:] = [account[0] if name is None else name,
+                              account[1] if bio is None else bio]
+        out[r["cmd_id"]] = code
+    return out, {k: tuple(v) for k, v in stored.items()}
+
+
+def moderate_feedback(root):
+    """Error codes, and the time each feedback was last deleted."""
+    deleted = {f.id: none(f.deleted_at) for f in load(root, "feedbacks").itertuples()}
+    out = {}
+    for r in commands(root, "DELETE", "/api/v1/feedbacks/:id"):
+        code, t = token_code(r, {"event_coordinator"}), _segment(r, 4)
+        if code is None and not (t and UUID_ANY.fullmatch(t)):
+            code = "FAIL_PARSE_REQUEST"
+        elif code is None and t.lower() not in deleted:
+            code = "NOT_FOUND"
+        elif code is None:
+            deleted[t.lower()] = r["ts"]
+        out[r["cmd_id"]] = code
+    return out, deleted

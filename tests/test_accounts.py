@@ -1,4 +1,5 @@
 from seatwise.plans import accounts, codes, feedback_rules, session_replay
+from seatwise.sources.tables import Tables
 from tests import one_by_one as ref
 from tests.sql_check import assert_same
 
@@ -7,6 +8,10 @@ def _outcomes(df):
     return {r.cmd_id: r.error_code for r in df.collect()}
 
 
+def _utc(times):
+    return times.dt.tz_localize("UTC")
+
+
 def _check(got, want):
     diff = [(k, got.get(k), want.get(k)) for k in set(got) | set(want) if got.get(k) != want.get(k)]
     assert not diff, diff[:10]
@@ -33,6 +38,36 @@ def test_remove_users_and_logouts(spark, medium):
     _check(_outcomes(accounts.record_logouts_job(spark, medium)), ref.record_logouts(medium))
 
 
+def test_import_users_equals_loop(spark, medium):
+    tables = Tables(spark, medium)
+    users = tables.distinct("users")
+    outcomes, after = accounts.import_users(tables.raw("api_requests"), users)
+    want, added = ref.import_users(medium)
+    _check(_outcomes(outcomes), want)
+    new = after.join(users.select("id"), "id", "left_anti").toPandas()
+    assert added and len(new) == len(added)
+    assert set(zip(new.name, new.email, new.role, _utc(new.created_at))) == added
+
+
+def test_update_profiles_equals_loop(spark, medium):
+    tables = Tables(spark, medium)
+    outcomes, after = accounts.update_profiles(tables.raw("api_requests"),
+                                               tables.distinct("users"))
+    want, stored = ref.update_profiles(medium)
+    _check(_outcomes(outcomes), want)
+    _check({r.id: (r.name, r.bio) for r in after.select("id", "name", "bio").collect()}, stored)
+
+
+def test_moderate_feedback_equals_loop(spark, medium):
+    tables = Tables(spark, medium)
+    outcomes, after = feedback_rules.moderate_feedback(tables.raw("api_requests"),
+                                                       tables.distinct("feedbacks"))
+    want, deleted = ref.moderate_feedback(medium)
+    _check(_outcomes(outcomes), want)
+    rows = after.where("deleted_at is not null").toPandas()
+    assert dict(zip(rows.id, _utc(rows.deleted_at))) == {k: v for k, v in deleted.items() if v}
+
+
 def test_refreshes_and_session_merge_match_sql(spark, medium):
     assert_same(accounts.check_refreshes_job(spark, medium), medium, accounts.CHECK_REFRESHES_SQL)
     assert_same(accounts.upsert_sessions_job(spark, medium), medium, accounts.UPSERT_SESSIONS_SQL)
