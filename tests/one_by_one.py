@@ -469,3 +469,18 @@ def moderate_feedback(root):
             deleted[t.lower()] = r["ts"]
         out[r["cmd_id"]] = code
     return out, deleted
+
+
+def conflict_details(root):
+    """Per proposal the number of clashing conferences and the first ten ids."""
+    confs = load(root, "conferences").drop_duplicates("id").sort_values(["starts_at", "id"])
+    confs = confs[confs.deleted_at.isna() & (confs.status == "approved")]
+    out = {}
+    for r in commands(root, "POST", "/api/v1/conferences"):
+        body = parse_body(none(r["body"])) or {}
+        start, end = (parse_time(body.get(n)) for n in ("starts_at", "ends_at"))
+        if start is not None and end is not None:
+            hit = confs[(confs.starts_at < end) & (confs.ends_at > start)]
+            if len(hit):
+                out[r["cmd_id"]] = (len(hit), hit.id.tolist()[:10])
+    return out

@@ -1,4 +1,5 @@
 from seatwise.plans import allocation, conflicts, directory
+from tests import one_by_one
 from tests.sql_check import assert_same
 
 
@@ -12,6 +13,13 @@ def test_attendee_conflicts(spark, medium):
                 conflicts.ATTENDEE_CONFLICTS_SQL)
 
 
+def test_conflict_details_equal_loop(spark, medium):
+    want = one_by_one.conflict_details(medium)
+    got = {r.cmd_id: (r.n_conflicts, [c.id for c in r.conflicts])
+           for r in conflicts.conflict_details_job(spark, medium).collect()}
+    assert want and got == want
+
+
 def test_active_proposals(spark, medium):
     assert_same(conflicts.active_proposals_job(spark, medium), medium,
                 conflicts.ACTIVE_PROPOSALS_SQL)
