@@ -484,3 +484,32 @@ def conflict_details(root):
             if len(hit):
                 out[r["cmd_id"]] = (len(hit), hit.id.tolist()[:10])
     return out
+
+
+def record_logins(root):
+    """Per login its error code and account, and every session's created_at and
+    expiry afterwards, for 30-day sessions."""
+    users = load(root, "users").drop_duplicates("id").sort_values(["created_at", "id"])
+    accounts: dict[str, str] = {}
+    for u in users[users.deleted_at.isna()].itertuples():
+        accounts.setdefault(u.email, u.id)
+    stored = load(root, "auth_sessions").drop_duplicates()
+    kept = stored.groupby("user_id").created_at.min().to_dict()
+    out, sessions = {}, {}
+    for r in commands(root, "POST", "/api/v1/auth/login"):
+        body, code, user = parse_body(none(r["body"])), None, None
+        if _wrong_type(body, ["email"]) or not isinstance(body.get("password_ok"),
+                                                          (bool, type(None))):
+            code = "FAIL_PARSE_REQUEST"
+        elif not body.get("email") or body.get("password_ok") is None:
+            code = "VALIDATION_ERROR"
+        elif body["email"] not in accounts:
+            code = "NOT_FOUND"
+        elif not body["password_ok"]:
+            code = "CREDENTIALS_NOT_MATCH"
+        else:
+            user = accounts[body["email"]]
+            created = sessions[user][0] if user in sessions else kept.get(user, r["ts"])
+            sessions[user] = (created, r["ts"] + pd.Timedelta(days=30))
+        out[r["cmd_id"]] = (code, user)
+    return out, sessions

@@ -68,6 +68,20 @@ def test_moderate_feedback_equals_loop(spark, medium):
     assert dict(zip(rows.id, _utc(rows.deleted_at))) == {k: v for k, v in deleted.items() if v}
 
 
+def test_record_logins_equals_loop(spark, medium):
+    tables = Tables(spark, medium)
+    outcomes, after = accounts.record_logins(
+        tables.raw("api_requests"), tables.distinct("users"),
+        tables.raw("auth_sessions").dropDuplicates())
+    want, sessions = ref.record_logins(medium)
+    _check({r.cmd_id: (r.error_code, r.user_id) for r in outcomes.collect()}, want)
+    rows = after.toPandas()
+    rows = rows[rows.user_id.isin(sessions.keys())]  # the export repeats some other users
+    assert sessions and rows.user_id.is_unique
+    got = dict(zip(rows.user_id, zip(_utc(rows.created_at), _utc(rows.expires_at))))
+    _check(got, sessions)
+
+
 def test_refreshes_and_session_merge_match_sql(spark, medium):
     assert_same(accounts.check_refreshes_job(spark, medium), medium, accounts.CHECK_REFRESHES_SQL)
     assert_same(accounts.upsert_sessions_job(spark, medium), medium, accounts.UPSERT_SESSIONS_SQL)
