@@ -93,9 +93,10 @@ def _script(word: str) -> str:
 
 
 def canonical(kind: str, value: str) -> str:
-    """One form for all ways of writing an entity."""
+    """One form for all ways of writing an entity. The surrogate of this form is
+    the same form of the surrogate of every way of writing."""
     if kind in ("phone", "account", "iban", "ssn"):
-        return re.sub(r"[\W_]", "", value)
+        return "+" * value.startswith("+") + re.sub(r"[\W_]", "", value)
     return value.lower() if kind == "email" else value
 
 
@@ -133,7 +134,8 @@ def _check_sum(digits: str) -> int:
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The replacement of an entity at the given attempt, in the form of ``value``.
-    Later attempts lengthen names and addresses, so that short ones don't run out."""
+    Later attempts lengthen names, addresses and phone numbers, so that short ones
+    don't run out."""
     draw = _Draw(key, kind, canonical(kind, value), attempt)
     longer = attempt // 4
     if kind == "email":
@@ -163,8 +165,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         new = "".join(parts[pick(len(parts))] for _ in range(4)).capitalize()
         return " ".join(["-".join(names[draw(len(names))] for _ in range(1 + longer))
                          for _ in given] + [new])
-    if kind == "phone" and value[0] == "+":
-        return value[:2] + draw.like(value[2:])
+    if kind == "phone":
+        kept = 2 * value.startswith("+")
+        return value[:kept] + draw.like(value[kept:] + "0" * longer)
     return draw.like(value)
 
 

@@ -141,6 +141,23 @@ def test_surrogates_stay_distinct_when_few_are_free(spark):
     assert len(new) == len(values) and not new & {v for _, v in values}
 
 
+@pytest.mark.parametrize("kind, value", [
+    ("phone", "+1 (437) 555-0689"), ("phone", "(437) 555-0689"), ("iban", "DE12 3456 7890 1234 5678 90"),
+    ("account", "4111 1111 1111 1111"), ("ssn", "123-45-6789"), ("email", "Ann.B1@Mail.example.org")])
+def test_the_checked_surrogate_is_the_written_one(kind, value):
+    for attempt in (0, 1, 9):
+        checked = surrogates.surrogate(b"key", kind, surrogates.canonical(kind, value), attempt)
+        written = surrogates.surrogate(b"key", kind, value, attempt)
+        assert surrogates.canonical(kind, written) == checked
+
+
+def test_international_numbers_stay_distinct(spark):
+    numbers = [f"+1 {i // 100:02} {i % 100:02}" for i in range(0, 10_000, 20)]
+    docs = spark.createDataFrame([(i, f"call {n}") for i, n in enumerate(numbers)], "doc_id int, text string")
+    new = {r.text[5:] for r in surrogates.with_surrogates(docs, b"key").collect()}
+    assert len(new) == len(numbers) and not new & set(numbers)
+
+
 def test_budgets_go_to_siblings_before_other_branches(spark):
     leaves = spark.createDataFrame(
         [("a", "x", "1", 100), ("a", "x", "2", 10), ("a", "y", "3", 50), ("b", "x", "4", 1000),
