@@ -5,7 +5,8 @@ with a secret key: digits by digits, letters by letters of the same script and
 case, people by names of the same gender and script, account numbers by
 numbers that keep a valid check digit. The same entity gets the same surrogate
 in every document, also where it is written with other spacing or case, and a
-family name keeps its surrogate with and without a given name. Surrogates are
+family name keeps its surrogate with every title and given name. One full name
+under titles of different gender stands for different people. Surrogates are
 checked over the whole corpus: where two entities would share one, or one would
 equal a real entity, the later entity is drawn again until all differ.
 """
@@ -97,7 +98,17 @@ def canonical(kind: str, value: str) -> str:
     the same form of the surrogate of every way of writing."""
     if kind in ("phone", "account", "iban", "ssn"):
         return "+" * value.startswith("+") + re.sub(r"[\W_]", "", value)
-    return value.lower() if kind == "email" else value
+    return value if kind in ("ip", "secret") else value.lower()
+
+
+def named(kind: str, value: str) -> list[tuple[str, str]]:
+    """Kind and canonical value of what gets a surrogate of its own. A person's
+    family name does, whatever the title; given names do within their family."""
+    value = canonical(kind, value)
+    if not kind.startswith("person"):
+        return [(kind, value)]
+    given, _, family = value.rpartition(" ")
+    return [("family", family)] + [("given" + kind[6:], value)] * bool(given)
 
 
 class _Draw:
@@ -157,20 +168,39 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             return new + draw.like(value[-1])
         start = canonical(kind, new)
         return new + next(d for d in "0123456789" if not _check_sum(start + d))
-    if kind.startswith("person"):
+    if kind == "family":
+        parts = SYLLABLES[_script(value)].split()
+        return _cased("".join(parts[draw(len(parts))] for _ in range(4 + attempt)), value)
+    if kind.startswith("given"):
+        # The family name stays here: given names need to differ within a family only.
         *given, family = value.split(" ")
-        script = _script(value)
-        names, parts = GIVEN[script, kind[7:]].split(), SYLLABLES[script].split()
-        pick = _Draw(key, "family", family, 0 if given else attempt)
-        new = "".join(parts[pick(len(parts))] for _ in range(4)).capitalize()
-        return " ".join(["-".join(names[draw(len(names))] for _ in range(1 + longer))
-                         for _ in given] + [new])
+        own = canonical(kind, value).split(" ")
+        names = [n for n in GIVEN[_script(value), kind[6:]].split() if n.lower() not in own]
+        return " ".join([_cased("-".join(names[draw(len(names))] for _ in range(1 + longer)), word)
+                         for word in given] + [family])
     if kind == "phone":
         kept = 2 * value.startswith("+")
         return value[:kept] + draw.like(value[kept:] + "0" * longer)
     return draw.like(value)
 
 
+def _cased(new: str, word: str) -> str:
+    return new.upper() if word.isupper() else new.lower() if word.islower() else new.title()
+
+
+def replacement(key: bytes, kind: str, value: str, attempts: dict[str, int]) -> str:
+    """What is written for an entity. ``attempts`` holds those above 0 by kind and
+    canonical value, with a zero byte between."""
+    def settled(kind: str, value: str, form: str) -> str:
+        return surrogate(key, kind, form, attempts.get(f"{kind}\0{value}", 0))
+
+    (first, plain), *given = named(kind, value)
+    if not kind.startswith("person"):
+        return settled(first, plain, value)
+    new = [word for k, v in given for word in settled(k, v, value).split(" ")[:-1]]
+    return " ".join([*new, settled(first, plain, value.split(" ")[-1])])
+
+
 def _new_value(key: bytes):
     @F.pandas_udf("string")
     def drawn(kinds: pd.Series, values: pd.Series, attempts: pd.Series) -> pd.Series:
@@ -182,7 +212,8 @@ def _new_value(key: bytes):
 
 def distinct_surrogates(found: DataFrame, key: bytes) -> DataFrame:
     """``(kind, value, attempt, surrogate)`` for distinct canonical entities, such
-    that no two share a surrogate and none equals an entity. Of entities that draw the
+    that no two share a surrogate and none equals an entity; given names may equal
+    those of other families. Of entities that draw the
     same one, the one with fewer attempts keeps it, then the smaller."""
     known = written(found.select("kind", "value").distinct(), "entities")
     drawn = written(known.withColumn("attempt", F.lit(0)).withColumn("surrogate", _new_value(key)),
@@ -191,7 +222,7 @@ def distinct_surrogates(found: DataFrame, key: bytes) -> DataFrame:
         owner = drawn.groupBy("surrogate").agg(
             F.min(F.struct("attempt", "kind", "value")).alias("owner"), F.count("*").alias("n"))
         shared = owner.where("n > 1").select("surrogate", "owner")
-        real = known.select(F.col("value").alias("surrogate")).distinct().withColumn("real", F.lit(True))
+        real = known.where(~F.col("kind").startswith("given")).select(F.col("value").alias("surrogate")).distinct().withColumn("real", F.lit(True))
         own = F.struct("attempt", "kind", "value")
         judged = written(
             drawn.join(shared, "surrogate", "left").join(real, "surrogate", "left")
@@ -215,7 +246,7 @@ def with_surrogates(docs: DataFrame, key: bytes, text_col: str = "text") -> Data
     @F.pandas_udf("array<struct<kind: string, value: string>>")
     def detect(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"kind": k, "value": v} for k, v in
-                           {(kind, canonical(kind, t[a:b])) for a, b, kind in entities(t)}]
+                           {e for a, b, kind in entities(t) for e in named(kind, t[a:b])}]
                           for t in texts], dtype=object)
 
     short_batches(docs.sparkSession)
@@ -234,9 +265,7 @@ def with_surrogates(docs: DataFrame, key: bytes, text_col: str = "text") -> Data
             parts, at, spans = [], 0, entities(text)
             other = dict(other) if other is not None else {}
             for start, end, kind in spans:
-                value = text[start:end]
-                attempt = other.get(f"{kind}\0{canonical(kind, value)}", 0)
-                parts += text[at:start], surrogate(key, kind, value, attempt)
+                parts += text[at:start], replacement(key, kind, text[start:end], other)
                 at = end
             rows.append(("".join([*parts, text[at:]]) if spans else text, len(spans)))
         return pd.DataFrame(rows, columns=["text", "n"])

@@ -143,7 +143,8 @@ def test_surrogates_stay_distinct_when_few_are_free(spark):
 
 @pytest.mark.parametrize("kind, value", [
     ("phone", "+1 (437) 555-0689"), ("phone", "(437) 555-0689"), ("iban", "DE12 3456 7890 1234 5678 90"),
-    ("account", "4111 1111 1111 1111"), ("ssn", "123-45-6789"), ("email", "Ann.B1@Mail.example.org")])
+    ("account", "4111 1111 1111 1111"), ("ssn", "123-45-6789"), ("email", "Ann.B1@Mail.example.org"),
+    ("family", "O'Brien"), ("given_f", "Anna Maria Keller")])
 def test_the_checked_surrogate_is_the_written_one(kind, value):
     for attempt in (0, 1, 9):
         checked = surrogates.surrogate(b"key", kind, surrogates.canonical(kind, value), attempt)
@@ -158,6 +159,15 @@ def test_international_numbers_stay_distinct(spark):
     assert len(new) == len(numbers) and not new & set(numbers)
 
 
+def test_a_family_keeps_its_surrogate_under_all_titles(spark):
+    texts = ["Mr Smith", "Mrs Smith", "Dr Smith", "Mr John Smith", "Mr Jack Smith", "Herr SMITH", "Mr Jones"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    new = {r.doc_id: r.text for r in surrogates.with_surrogates(docs, b"key").collect()}
+    families = [new[i].split()[-1].lower() for i in range(7)]
+    assert len(set(families[:6])) == 1 and families[6] != families[0] != "smith"
+    assert new[3] != new[4] and new[5].split()[-1].isupper()
+
+
 def test_budgets_go_to_siblings_before_other_branches(spark):
     leaves = spark.createDataFrame(
         [("a", "x", "1", 100), ("a", "x", "2", 10), ("a", "y", "3", 50), ("b", "x", "4", 1000),
