@@ -9,6 +9,13 @@ family name keeps its surrogate with every title and given name. One full name
 under titles of different gender stands for different people. Surrogates are
 checked over the whole corpus: where two entities would share one, or one would
 equal a real entity, the later entity is drawn again until all differ.
+
+People are found by a title before their name, and from there on in the whole
+document: every capitalised word equal to a part of a found name is taken for it.
+Not found are people who have no title anywhere in the document, names after a
+particle in lower case ('Mr van Dam'), names in inflected forms, postal addresses,
+and secrets that have neither a label nor a known prefix. A labelled secret without
+quotes is found if it holds a digit.
 """
 
 from __future__ import annotations
@@ -52,40 +59,87 @@ SYLLABLES = {
 VOWELS, CONSONANTS = "aeiou", "bcdfghjklmnprstvwz"
 LETTERS = {"CYRILLIC": "абвгдезиклмнопрстуф", "GREEK": "αβγδεζηθικλμνξοπρστυφ"}
 
+INITIAL = r"[^\W\d_]\. ?"
 NAME = r"[^\W\d_](?:[^\W\d_]|['’-](?=[^\W\d_]))+"
+TITLE = rf"\b(?:{'|'.join(TITLES)})\b\.?"
+LABEL = r"(?:passw(?:or)?d|passphrase|pwd|token|secret|(?:api|access|secret|private)[ _-]?key)"
 ENTITY = re.compile(
     r"(?P<email>(?<![\w.%+-])[\w.%+-]+@[^\W_](?:[\w-]*[^\W_])?(?:\.[^\W_](?:[\w-]*[^\W_])?)+)"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
-    r"|(?P<secret>(?<=token = [\"'])[\w+/=-]{16,}|(?<=secret = [\"'])[\w+/=-]{16,}"
-    r"|(?<=password = [\"'])[^\"'\s]{6,}|(?<=api_key = [\"'])[\w+/=-]{16,}"
-    r"|(?<!\w)(?:AKIA|ASIA)[0-9A-Z]{16}(?!\w)|(?<!\w)gh[pousr]_\w{30,}|(?<!\w)sk-[\w-]{20,})"
+    rf"|(?=[pPtTsSaA])(?i:(?P<label>{LABEL})[\"']?\s*(?:=>|:=|[:=])\s*)"
+    r"(?:[\"'](?P<quoted>[^\"'\n]{6,200}(?=[\"'])|[^\"'\s]{6,})|(?P<bare>(?=[^\s\"',;]*\d)[^\s\"',;()<>&]{6,}))"
+    r"|(?P<secret>(?<!\w)(?:AKIA|ASIA)[0-9A-Z]{16}(?!\w)|(?<!\w)gh[pousr]_\w{30,}|(?<!\w)sk-[\w-]{20,})"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?!\w))"
     r"|(?P<phone>(?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,5}){2,5}(?!\w)"
     r"|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<account>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))"
-    rf"|(?P<person>(?<=\b)(?:{'|'.join(TITLES)})\b\.? {NAME}(?: {NAME}){{0,2}})")
+    rf"|(?P<title>(?:{TITLE}\s+)+)(?:{INITIAL})*(?P<person>{NAME}(?: {NAME}| (?:{INITIAL})+{NAME}){{0,2}})")
 #: Texts without a match of this hold no entity.
-HINT = re.compile(rf"@|\d\D?\d\D?\d|AKIA|ASIA|gh[pousr]_|sk-|password = |token = |secret = |api_key = "
-                  rf"|\b(?:{'|'.join(TITLES)})\b")
+HINT = re.compile(rf"@|\d\D?\d\D?\d|AKIA|ASIA|gh[pousr]_|sk-|(?=[pPtTsSaA])(?i:{LABEL})|{TITLE}")
+LETTERS_ONLY = re.compile(r"[^\W\d_]+")
 
 
 def entities(text: str | None) -> list[tuple[int, int, str]]:
     """Start, end and kind of the entities in a text, in order."""
+    return [(start, end, kind) for start, end, kind, _ in spans(text)]
+
+
+def spans(text: str | None) -> list[tuple[int, int, str, str]]:
+    """Start, end, kind and value of the entities in a text, in order. The value of
+    a person is the name that the text gives with a title, also where only a part of
+    it stands."""
     if not text or not HINT.search(text):
         return []
-    found = []
+    found, people = [], {}
     for match in ENTITY.finditer(text):
-        kind, (start, end) = match.lastgroup, match.span()
+        kind = match.lastgroup
+        start, end = match.span(kind)
+        if kind in ("quoted", "bare"):
+            kind = "secret"
         if kind == "person":
-            words = match.group().split(" ")
-            named = next((i for i, w in enumerate(words[1:], 1) if not w[0].isupper()), len(words))
-            if named == 1:
+            words = match[kind].split(" ")
+            words = words[:next((i for i, w in enumerate(words) if not w[0].isupper()), len(words))]
+            while words and words[-1].endswith("."):
+                words.pop()
+            name = re.sub(r"['’]s$", "", " ".join(words))
+            if not name:
                 continue
-            start, end = start + len(words[0]) + 1, start + len(" ".join(words[:named]))
-            kind = "person_" + TITLES[words[0].rstrip(".")]
-        found.append((start, end, kind))
-    return found
+            end = start + len(name)
+            kind += "_" + max(TITLES[t] for t in LETTERS_ONLY.findall(match["title"]))
+            people.setdefault(name.lower(), (kind, name))
+        found.append((start, end, kind, text[start:end]))
+    return sorted(found + _mentions(text, found, people)) if people else found
+
+
+def _mentions(text: str, found: list, people: dict[str, tuple[str, str]]) -> list:
+    """Where names of ``people``, whole or in part, stand outside the spans found.
+    A whole name goes before a family name, and that before a given name."""
+    parts = dict(people)
+    for at in (-1, 0, 1):
+        for name, person in people.items():
+            words = name.split(" ")
+            for word in words[-1:] if at < 0 else words[at:-1]:
+                if not word.endswith("."):
+                    parts.setdefault(word, person)
+    starts = {}
+    for part in sorted(parts, key=len, reverse=True):
+        starts.setdefault(LETTERS_ONLY.match(part)[0], []).append(part)
+    more, at, taken = [], 0, iter([*found, (len(text), len(text))])
+    begin, after = next(taken)[:2]
+    for run in LETTERS_ONLY.finditer(text):
+        start = run.start()
+        while start >= after and after < len(text):
+            begin, after = next(taken)[:2]
+        if start < at or start >= begin or not text[start].isupper():
+            continue
+        for part in starts.get(run[0].lower(), ()):
+            end = start + len(part)
+            if end <= begin and text[start:end].lower() == part and not text[end:end + 1].isalpha():
+                more.append((start, end, *parts[part]))
+                at = end
+                break
+    return more
 
 
 def _script(word: str) -> str:
@@ -145,8 +199,8 @@ def _check_sum(digits: str) -> int:
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The replacement of an entity at the given attempt, in the form of ``value``.
-    Later attempts lengthen names, addresses and phone numbers, so that short ones
-    don't run out."""
+    Later attempts lengthen names, addresses, phone numbers and secrets, so that
+    short ones don't run out."""
     draw = _Draw(key, kind, canonical(kind, value), attempt)
     longer = attempt // 4
     if kind == "email":
@@ -161,7 +215,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "secret" and value[:4] in ("AKIA", "ASIA"):
         return value[:4] + draw.like(value[4:])
     if kind == "secret" and re.fullmatch(r"[0-9a-f]+", value):
-        return "".join("0123456789abcdef"[draw(16)] for _ in value)
+        return "".join("0123456789abcdef"[draw(16)] for _ in value + "0" * longer)
+    if kind == "secret":
+        return draw.like(value + "x" * longer)
     if kind == "account":
         new, digits = draw.like(value[:-1]), canonical(kind, value)
         if _check_sum(digits):
@@ -176,8 +232,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         *given, family = value.split(" ")
         own = canonical(kind, value).split(" ")
         names = [n for n in GIVEN[_script(value), kind[6:]].split() if n.lower() not in own]
-        return " ".join([_cased("-".join(names[draw(len(names))] for _ in range(1 + longer)), word)
-                         for word in given] + [family])
+        new = [draw.like(word) if word.endswith(".") else
+               _cased("-".join(names[draw(len(names))] for _ in range(1 + longer)), word) for word in given]
+        return " ".join([*new, family])
     if kind == "phone":
         kept = 2 * value.startswith("+")
         return value[:kept] + draw.like(value[kept:] + "0" * longer)
@@ -188,17 +245,21 @@ def _cased(new: str, word: str) -> str:
     return new.upper() if word.isupper() else new.lower() if word.islower() else new.title()
 
 
-def replacement(key: bytes, kind: str, value: str, attempts: dict[str, int]) -> str:
-    """What is written for an entity. ``attempts`` holds those above 0 by kind and
-    canonical value, with a zero byte between."""
-    def settled(kind: str, value: str, form: str) -> str:
-        return surrogate(key, kind, form, attempts.get(f"{kind}\0{value}", 0))
+def replacement(key: bytes, kind: str, value: str, written: str, attempts: dict[str, int]) -> str:
+    """What replaces ``written``, which is an entity or a part of a person's name.
+    ``attempts`` holds those above 0 by kind and canonical value, with a zero byte
+    between."""
+    def settled(kind: str, plain: str, form: str) -> str:
+        return surrogate(key, kind, form, attempts.get(f"{kind}\0{plain}", 0))
 
     (first, plain), *given = named(kind, value)
     if not kind.startswith("person"):
-        return settled(first, plain, value)
-    new = [word for k, v in given for word in settled(k, v, value).split(" ")[:-1]]
-    return " ".join([*new, settled(first, plain, value.split(" ")[-1])])
+        return settled(first, plain, written)
+    new = {}
+    for k, v in given:
+        new = dict(zip(v.split(" ")[:-1], settled(k, v, value).split(" ")))
+    return " ".join([settled(first, plain, word) if word.lower() == plain else _cased(new[word.lower()], word)
+                     for word in written.split(" ")])
 
 
 def _new_value(key: bytes):
@@ -246,7 +307,7 @@ def with_surrogates(docs: DataFrame, key: bytes, text_col: str = "text") -> Data
     @F.pandas_udf("array<struct<kind: string, value: string>>")
     def detect(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"kind": k, "value": v} for k, v in
-                           {e for a, b, kind in entities(t) for e in named(kind, t[a:b])}]
+                           {e for _, _, kind, value in spans(t) for e in named(kind, value)}]
                           for t in texts], dtype=object)
 
     short_batches(docs.sparkSession)
@@ -262,12 +323,12 @@ def with_surrogates(docs: DataFrame, key: bytes, text_col: str = "text") -> Data
     def replace(texts: pd.Series, redrawn: pd.Series) -> pd.DataFrame:
         rows = []
         for text, other in zip(texts, redrawn):
-            parts, at, spans = [], 0, entities(text)
+            parts, at, found = [], 0, spans(text)
             other = dict(other) if other is not None else {}
-            for start, end, kind in spans:
-                parts += text[at:start], replacement(key, kind, text[start:end], other)
+            for start, end, kind, value in found:
+                parts += text[at:start], replacement(key, kind, value, text[start:end], other)
                 at = end
-            rows.append(("".join([*parts, text[at:]]) if spans else text, len(spans)))
+            rows.append(("".join([*parts, text[at:]]) if found else text, len(found)))
         return pd.DataFrame(rows, columns=["text", "n"])
 
     joined = beside(docs.withColumn("_text_key", text_key), changes, ["_text_key"], "left")

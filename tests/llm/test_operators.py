@@ -168,6 +168,26 @@ def test_a_family_keeps_its_surrogate_under_all_titles(spark):
     assert new[3] != new[4] and new[5].split()[-1].isupper()
 
 
+def test_later_mentions_of_a_name_are_found():
+    text = ("Keller wrote. Prof. Dr. Anna B. Keller's aide met Mr O'Brien. KELLER-Haus; Anna Keller; Anna; "
+            "O'Brien and Kellermann, a keller")
+    found = [text[a:b] for a, b, _ in surrogates.entities(text)]
+    assert found == ["Keller", "Anna B. Keller", "O'Brien", "KELLER", "Anna", "Keller", "Anna", "O'Brien"]
+    new = [surrogates.replacement(b"key", kind, value, text[a:b], {}) for a, b, kind, value in surrogates.spans(text)]
+    given, _, family = new[1].split(" ")
+    assert [new[0], *new[3:7]] == [family, family.upper(), given, family, given]
+    assert new[2] == new[7] and not {*found} & {*new}
+
+
+@pytest.mark.parametrize("label", ['token="{}"', '"token": "{}"', "API_KEY = '{}'", "api-key: {}", "DB_PASSWORD={}",
+                                   'client_secret := "{}"', "'Password' => '{}'", 'token = "{}"'])
+def test_labelled_secrets_are_found_in_any_spelling(label):
+    for secret in ("a1b2c3d4e5f6a7b8c9d0", "eyJh.bGci0i.J9-x_y"):  # made up for the test
+        text = f"x {label.format(secret)} y"
+        assert [text[a:b] for a, b, _ in surrogates.entities(text)] == [secret]
+    assert not surrogates.entities("The secret: nobody has a token, and the password is gone.")
+
+
 def test_budgets_go_to_siblings_before_other_branches(spark):
     leaves = spark.createDataFrame(
         [("a", "x", "1", 100), ("a", "x", "2", 10), ("a", "y", "3", 50), ("b", "x", "4", 1000),
