@@ -293,6 +293,19 @@ def test_licences_of_files_and_directories(spark):
         ("b/f.c", None, None)], key=repr)
 
 
+def test_whole_licence_texts_and_headers(spark):
+    texts = dict(licences.whole_texts()[len(licences.HEADERS):])
+    gpl = licences.HEADERS["GPL-2.0"]
+    bsd = texts["BSD-3-Clause"]
+    files = [("a/LICENSE", bsd[bsd.index("Redistribution"):], "BSD-3-Clause"), ("a/b/x.py", "code", "BSD-3-Clause"),
+             ("a/x.c", f"/* x.c, made by Ann\n{gpl}\n*/\nint x;", "GPL-2.0"), ("b.c", "/* adds numbers */ int x;", None),
+             ("a/y.py", "#!/bin/python\n# " + gpl.replace("version 2", "version 3").replace("\n", "\n# ") + "\ncode",
+              "GPL-3.0")]
+    files += [(f"{name}/COPYING", f"Copyright 2020 Ann\n{text}", name) for name, text in texts.items()]
+    docs = spark.createDataFrame(files, "path string, text string, want string")
+    assert [(r.path, r.licence) for r in licences.file_licences(docs).collect() if r.licence != r.want] == []
+
+
 def test_quality_of_held_out_documents(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     labels = spark.read.parquet(f"{medium}/labels.parquet")
