@@ -2,8 +2,8 @@
 
 One classifier sees the words of a text, the other its page: source, language,
 length and layout. Both start from labelled documents. In every round each
-names the unlabelled documents it is surest about, and the other learns from
-them. The scores of both are then calibrated on labelled documents kept aside
+scores all unlabelled documents and names those it is surest about, and the other
+learns from them. The scores of both are then calibrated on labelled documents kept aside
 and combined for every document.
 """
 
@@ -17,9 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.llm.tables import read
+from seatwise.llm.tables import read, written
 
-#: At most about so many labelled and unlabelled documents are learnt from.
+#: At most about so many labelled documents, and so many of the unlabelled ones that
+#: a view is sure about, are read by one fit.
 LABELLED, UNLABELLED = 10_000, 10_000
 ROUNDS = 5
 SURE = 0.02
@@ -99,29 +100,49 @@ class Linear:
         return Linear(self.weights, self.bias, float(w[0]), float(w[1]))
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> list[Linear]:
-    """A calibrated classifier for each of two views. ``labels`` holds 0, 1, and
-    -1 for documents without a label."""
-    known = np.flatnonzero(labels >= 0)
-    aside, taught = known[::5], np.setdiff1d(known, known[::5])
-    lessons = [{int(i): int(labels[i]) for i in taught} for _ in views]
-    free = set(np.flatnonzero(labels < 0).tolist())
-
-    def learn(k: int) -> Linear:
-        rows = np.fromiter(lessons[k], int)
-        return Linear.fit(views[k][rows], np.array([lessons[k][i] for i in rows.tolist()]))
-
-    count = int(SURE * len(free))
-    for _ in range(rounds):
-        for k, other in ((0, 1), (1, 0)):
-            rows = np.array(sorted(free - lessons[other].keys()), int)
-            if count and len(rows) > 2 * count:
-                order = rows[np.argsort(learn(k).logits(views[k][rows]), kind="stable")]
-                share = labels[taught].mean()
-                low, high = int(count * (1 - share)) + 1, int(count * share) + 1
-                lessons[other] |= dict.fromkeys(order[:low].tolist(), 0)
-                lessons[other] |= dict.fromkeys(order[-high:].tolist(), 1)
-    return [learn(k).calibrated(views[k][aside], labels[aside]) for k in (0, 1)]
+def sure_rows(free: DataFrame, models: list[Linear], share: float, good: float) -> pd.DataFrame:
+    """The rows of ``free`` that a view is surest about: ``share`` of all rows, of
+    which ``good`` are of good quality, and those that tie with them. ``m0`` and
+    ``m1`` hold the quality by each view, -1 where it isn't sure. Of more than
+    ``UNLABELLED`` rows, those with the smallest ``draw`` are returned."""
+    @F.pandas_udf("array<int>")
+    def steps(words: pd.Series, page: pd.Series) -> pd.Series:
+        both = [m.logits(np.stack(x)) for m, x in zip(models, (words, page))]
+        return pd.Series(list(np.rint(100 * np.stack(both, axis=1)).astype(np.int32)), dtype=object)
+
+    scored = free.withColumn("s", steps("words", "page"))
+    # Logits are bounded, so there are few steps however many documents there are.
+    counts = scored.select(F.posexplode("s").alias("view", "step")).groupBy("view", "step").count().toPandas()
+    marks = []
+    for view in (0, 1):
+        own = counts[counts["view"] == view].sort_values("step")
+        step, upto = own["step"].to_numpy(), own["count"].cumsum().to_numpy()
+        low = step[np.searchsorted(upto, share * (1 - good) * upto[-1])]
+        high = step[np.searchsorted(upto, (1 - share * good) * upto[-1])]
+        at = F.col("s")[view]
+        marks.append(F.when(F.lit(bool(low >= high)), -1).when(at <= int(low), 0).when(at >= int(high), 1)
+                     .otherwise(-1).alias(f"m{view}"))
+    return (scored.select("doc_id", "draw", "words", "page", *marks).where("m0 >= 0 or m1 >= 0")
+            .orderBy("draw", "doc_id").limit(UNLABELLED).toPandas())
+
+
+def co_train(views: list[np.ndarray], labels: np.ndarray, free: DataFrame, rounds: int = ROUNDS) -> list[Linear]:
+    """A calibrated classifier for each of two views, from labelled documents and
+    the table ``free`` of all others. Every round lets the views name more of them."""
+    aside = np.arange(len(labels)) % 5 == 0
+    if len(set(labels[~aside].tolist())) < 2:
+        aside[:] = False
+    taught, known = [x[~aside] for x in views], labels[~aside]
+    models = [Linear.fit(x, known) for x in taught]
+    for n in range(1, rounds + 1 if free.count() else 1):
+        rows = sure_rows(free, models, n * SURE, float(known.mean()))
+        for k, name in enumerate(("words", "page")):
+            told = rows[rows[f"m{1 - k}"] >= 0]
+            if len(told):
+                models[k] = Linear.fit(np.vstack((taught[k], np.stack(told[name]))),
+                                       np.concatenate((known, told[f"m{1 - k}"])))
+    held = aside if aside.any() else ~aside
+    return [m.calibrated(x[held], labels[held]) for m, x in zip(models, views)]
 
 
 def _features(text: str, lang: str, source: str) -> tuple[Column, Column]:
@@ -144,26 +165,27 @@ def quality_scores(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) ->
     ``docs`` has ``doc_id, text, lang, source`` and ``labels`` has ``doc_id,
     quality`` (0 or 1; other rows teach nothing). A null text counts as empty, a
     null language or source as a value of its own. Repeated rows get equal
-    scores. Fails if the labels don't hold both classes. The documents learnt
-    from are drawn by a hash of their id, ``LABELLED`` and ``UNLABELLED`` of them
-    at most, give or take chance.
+    scores. Fails if the labels don't hold both classes. The labelled documents
+    learnt from are drawn by a hash of their id, about ``LABELLED`` of them at most;
+    every document without a label is scored in every round.
     """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(
         F.max("quality").alias("quality"))
-    total, marked = docs.count(), known.count()
+    marked = known.count()
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("quality")), F.lit(1 << 30)) / (1 << 30)
     rows = docs.select("doc_id", "text", "lang", "source")
     chosen = rows.where(draw < LABELLED / max(marked, 1)).join(
         known.where(draw < LABELLED / max(marked, 1)), "doc_id")
-    others = rows.where(draw < UNLABELLED / max(total, 1)).join(known, "doc_id", "left_anti")
     words, page = _features("text", "lang", "source")
-    sample = chosen.unionByName(others.withColumn("quality", F.lit(-1))).select(
-        "doc_id", "quality", words.alias("words"), page.alias("page")).toPandas()
+    free = written(rows.join(known, "doc_id", "left_anti").select(
+        "doc_id", draw.alias("draw"), words.cast("array<float>").alias("words"),
+        page.cast("array<float>").alias("page")), "unlabelled")
+    sample = chosen.select("doc_id", "quality", words.alias("words"), page.alias("page")).toPandas()
     sample = sample.sort_values("doc_id", kind="stable")
     marks = sample["quality"].to_numpy()
     if not {0, 1} <= set(marks.tolist()):
         raise ValueError("labels of both classes are needed")
-    models = co_train([np.stack(sample["words"]), np.stack(sample["page"])], marks, rounds)
+    models = co_train([np.stack(sample["words"]), np.stack(sample["page"])], marks, free, rounds)
     prior = float(np.log((marks == 1).sum() / (marks == 0).sum()))
     shared = docs.sparkSession.sparkContext.broadcast((models, prior))
 

@@ -317,6 +317,20 @@ def test_quality_of_held_out_documents(spark, medium):
     assert ((held["score"] > 0.5) == (held["quality"] == 1)).mean() > 0.95
 
 
+def test_views_choose_among_all_unlabelled_documents(spark, monkeypatch):
+    values = np.random.default_rng(5).permutation(1000) / 50 - 10
+    free = spark.createDataFrame([(i, i / 1000, [float(v)], [float(-v)]) for i, v in enumerate(values)],
+                                 "doc_id long, draw double, words array<float>, page array<float>")
+    models = [text_quality.Linear(np.ones(1), 0.0)] * 2
+    found = text_quality.sure_rows(free, models, 0.1, 0.5)
+    order = np.argsort(values)
+    assert set(order[:50]) <= set(found["doc_id"][found["m0"] == 0]) <= set(order[:52])
+    assert set(order[-50:]) <= set(found["doc_id"][found["m0"] == 1]) <= set(order[-52:])
+    assert set(order[-50:]) <= set(found["doc_id"][found["m1"] == 0])
+    monkeypatch.setattr(text_quality, "UNLABELLED", 10)
+    assert text_quality.sure_rows(free, models, 0.1, 0.5)["doc_id"].tolist() == sorted(found["doc_id"])[:10]
+
+
 def test_rank_files_are_read_by_path(tmp_path):
     path = os.path.join(tmp_path, "ranks")
     with open(path, "w") as out:
