@@ -219,9 +219,10 @@ def edit_proposals(root):
         body = parse_body(none(r["body"]))
         t = _segment(r, 4)
         strs = [n for n, _, _ in texts] + ["prerequisites", "starts_at", "ends_at"]
-        if code is None and (not (t and UUID_ANY.fullmatch(t)) or body is None or any(
-                body.get(n) is not None and not isinstance(body.get(n), str) for n in strs)):
+        if code is None and (not (t and UUID_ANY.fullmatch(t)) or body is None):
             code = "FAIL_PARSE_REQUEST"
+        if code is None and _wrong_type(body, strs):
+            code = "VALIDATION_ERROR"
         if code is None:
             bad = any(_text_fails(body, n, lo, hi, False) for n, lo, hi in texts)
             bad = bad or len(body.get("prerequisites") or "") > 255
@@ -264,8 +265,7 @@ def review_proposals(root):
         code = token_code(r, {"event_coordinator"})
         body = parse_body(none(r["body"]))
         t = _segment(r, 4)
-        if code is None and (not (t and UUID_ANY.fullmatch(t)) or body is None or (
-                body.get("status") is not None and not isinstance(body.get("status"), str))):
+        if code is None and (not (t and UUID_ANY.fullmatch(t)) or body is None):
             code = "FAIL_PARSE_REQUEST"
         new = body.get("status") if body is not None else None
         if code is None and new not in ("pending", "approved", "rejected"):
