@@ -121,69 +121,47 @@ def _replay_with_history(flows: DataFrame, code_events: DataFrame) -> DataFrame:
     return replayed.where(F.col("cmd_id").isNotNull()).select("cmd_id", "outcome")
 
 
-def process_signups(requests: DataFrame, code_events: DataFrame, users: DataFrame,
-                    sessions: DataFrame, ttl: dt.timedelta = SESSION_TTL
-                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(outcomes, next users, next sessions) of the sign-up flows.
-
-    Issue: refused with EMAIL_ALREADY_REGISTERED for an email that a live account
-    or an earlier sign-up of this batch holds, else a code is drawn. Check: INVALID_OTP unless the code matches;
-    the code is kept. Register: INVALID_OTP unless it matches; the code is
-    consumed, then an email already taken (by a live account or an earlier
-    sign-up of this batch) is EMAIL_ALREADY_REGISTERED; otherwise a plain
-    user account is created and logged in.
+def process_signups(requests: DataFrame, users: DataFrame, sessions: DataFrame,
+                    ttl: dt.timedelta = SESSION_TTL) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(outcomes, next users, next sessions) of sign-ups with a one-time code.
+
+    An issue stores its code for the email unless a live account holds it. A check
+    needs the stored code. So does a redeem, which uses it up and opens an account
+    and its first session. An email can open one account only: from then on it
+    gets no code, and no code is left for it. So the first redeem that fits, in a
+    replay that lets every email have codes, settles all later requests.
     """
-    flows = (_flow(requests, "/api/v1/auth/register/otp", "issue", "register", "signup_issue",
-                   ["email"])
-             .unionByName(_flow(requests, "/api/v1/auth/register/otp/check", "check", "register",
-                                "signup_check", ["email", "otp"]))
-             .unionByName(_flow(requests, "/api/v1/auth/register", "register", "register",
-                                "signup_register", ["email", "otp", "name", "password_hash"])))
+    steps = requests.where("purpose = 'register'").dropDuplicates(["request_id"])
     held = live(users).select("email").distinct().withColumn("_held", F.lit(True))
-    flows = (flows.join(held, "email", "left")
-             .withColumn("_issue_ok", ~((F.col("step") == "issue") & F.col("_held").isNotNull())))
-    # The first account of an email depends on earlier steps only. Once it is
-    # known, later requests for a code are refused and the flows are replayed.
-    opened = (flows.join(_replay_with_history(flows, code_events), "cmd_id")
-              .where((F.col("step") == "register") & (F.col("outcome") == "ok"))
-              .groupBy("email").agg(F.min(F.struct("ts", "cmd_id")).alias("_opened")))
-    flows = (flows.join(opened, "email", "left").withColumn(
-        "_taken", F.col("_held").isNotNull()
-        | F.coalesce(F.struct("ts", "cmd_id") > F.col("_opened"), F.lit(False)))
-        .withColumn("_issue_ok", ~((F.col("step") == "issue") & F.col("_taken"))))
-    verdict = _replay_with_history(flows, code_events)
-    judged = flows.join(verdict, "cmd_id", "left")
-    redeemed = (judged.where((F.col("step") == "register") & (F.col("outcome") == "ok")))
-    firsts = (redeemed.where(F.col("_held").isNull()).groupBy("email")
-              .agg(F.min(F.struct("ts", "cmd_id")).alias("_first"))
-              .select(F.col("_first.cmd_id").alias("cmd_id"), F.lit(True).alias("_created")))
-    judged = judged.join(firsts, "cmd_id", "left")
-    code = F.coalesce(
-        F.col("_pre"),
-        when((F.col("step") == "issue") & F.col("_taken"), EMAIL_ALREADY_REGISTERED),
-        when((F.col("step") != "issue") & (F.col("outcome") != "ok"), INVALID_OTP),
-        when((F.col("step") == "register") & F.col("_created").isNull(),
-             EMAIL_ALREADY_REGISTERED))
-    new_id = time_ordered_id(F.col("ts"), F.col("cmd_id"))
-    created = F.col("_created").isNotNull()
-    outcomes = judged.select("cmd_id", "step", code.alias("error_code"),
-                             F.when(created, new_id).alias("user_id"))
-    fields = F.col("fields")
-    added = judged.where(created).select(
-        new_id.alias("id"), F.try_element_at(fields, F.lit("name")).alias("name"), "email",
-        F.try_element_at(fields, F.lit("password_hash")).alias("password_hash"),
-        F.lit("user").alias("role"), F.lit(None).cast("string").alias("bio"),
-        F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
-        F.lit(None).cast("timestamp").alias("deleted_at"))
-    logins = judged.where(created).select(new_id.alias("user_id"), "ts", "cmd_id")
-    return (outcomes, users.select(*USER_COLUMNS).unionByName(added),
-            merge_logins(sessions, logins, ttl, session_token(F.col("cmd_id"))))
+    bare = (F.col("action") == "redeem") & (F.col("name").isNull() | F.col("password_hash").isNull())
+    steps = steps.join(held, "email", "left").withColumn("_bare", bare)
+    events = steps.where(~F.col("_bare") & F.col("_held").isNull()).select(
+        F.col("request_id").alias("event_id"), "ts", "email", "purpose", "action", "code")
+    fits = replay_code_events(events).where("outcome = 'ok'").select(
+        F.col("event_id").alias("request_id"), "ts", "email", "action").checkpoint()
+    at = F.struct("ts", "request_id")
+    opened = fits.where("action = 'redeem'").groupBy("email").agg(F.min(at).alias("_opened"))
+    judged = steps.join(fits.select("request_id", F.lit(True).alias("_fits")), "request_id", "left").join(
+        opened, "email", "left")
+    after = F.coalesce(at > F.col("_opened"), F.lit(False))
+    code = F.when(F.col("action") == "issue", when(F.col("_held") | after, EMAIL_ALREADY_REGISTERED)).otherwise(
+        F.coalesce(when(F.col("_bare"), VALIDATION_ERROR), when(F.col("_fits").isNull() | after, INVALID_OTP)))
+    new_id = F.when(at == F.col("_opened"), time_ordered_id(F.col("ts"), F.col("request_id")))
+    judged = judged.select("*", code.alias("error_code"), new_id.alias("user_id")).checkpoint()
+    made = judged.where("user_id IS NOT NULL")
+    added = made.select(
+        F.col("user_id").alias("id"), "name", "email", "password_hash", F.lit("user").alias("role"),
+        F.lit(None).cast("string").alias("bio"), F.col("ts").alias("created_at"),
+        F.col("ts").alias("updated_at"), F.lit(None).cast("timestamp").alias("deleted_at"))
+    logins = made.select("user_id", "ts", F.col("request_id").alias("cmd_id"))
+    return (judged.select("request_id", "error_code", "user_id"), users.select(*USER_COLUMNS).unionByName(added),
+            merge_logins(sessions, logins, ttl, session_token(F.col("cmd_id"), "sign-up")))
 
 
 def process_signups_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    outcomes, users, auth_sessions = process_signups(t.raw("api_requests"), t.raw("code_events"), t.distinct("users"),
-                           t.raw("auth_sessions").dropDuplicates())
+    outcomes, users, auth_sessions = process_signups(
+        t.raw("account_requests"), t.distinct("users"), t.distinct("auth_sessions"))
     return publish(spark, "process_signups", outcomes, users=users, auth_sessions=auth_sessions)
 
 

@@ -50,6 +50,9 @@ ACCESS_LOG = _schema(("time", TS), ("level", S), ("message", S), ("referer", S),
                      ("host", S), ("url", S), ("ua", S), ("latency", S), ("status", I),
                      ("method", S))
 
+ACCOUNT_REQUESTS = _schema(("request_id", L), ("ts", TS), ("purpose", S), ("action", S), ("email", S),
+                           ("code", S), ("name", S), ("password_hash", S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "users": USERS,
     "conferences": CONFERENCES,
@@ -61,6 +64,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "session_events": SESSION_EVENTS,
     "metric_samples": METRIC_SAMPLES,
     "access_log": ACCESS_LOG,
+    "account_requests": ACCOUNT_REQUESTS,
 }
 
 # Columns declared NOT NULL in the service's table definitions.
