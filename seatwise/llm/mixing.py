@@ -8,8 +8,9 @@ its documents in a seeded order, epoch after epoch, and takes tokens until its
 budget is reached.
 
 Everything runs as DataFrame expressions. Documents are ordered by a hash, and
-running token counts are kept per range of that hash, so that one large source
-is spread over many tasks.
+token counts are kept per range of that hash, so that one large source is spread
+over many tasks. Texts are joined only with one row per source, which says where
+its budget ends.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatwise.llm.tables import beside, read, written
+from seatwise.llm.tables import read, written
 
 LEVELS = ("domain", "lang", "source")
 RANGE_BITS = 12
@@ -98,47 +99,48 @@ def mixed(docs: DataFrame, levels: Mapping[str, Column], total: int | None = Non
     documents again in another order, up to ``epochs`` times. A document is taken
     if the tokens before it in its source have not reached the budget, so a
     source exceeds it by less than one document. Rows without tokens take part
-    and cost nothing. Repeated rows count each time they occur. Columns of
-    ``docs`` named ``epoch`` or ``tokens`` are replaced.
+    and cost nothing. Repeated rows count each time they occur and are taken
+    together. Columns of ``docs`` named ``epoch`` or ``tokens`` are replaced.
     """
     names = [f"_level{i}" for i in range(len(levels))]
     kept = [c for c in docs.columns if c not in ("epoch", "tokens")]
+    nodes = [value.alias(n) for n, value in zip(names, levels.values())]
     own = docs.select(F.struct(*kept).alias("_row"), F.col(id_col).alias("_id"),
-                      (estimated_tokens() if tokens is None else tokens).alias("tokens"),
-                      *[value.alias(n) for n, value in zip(names, levels.values())])
-    supply = written(own.groupBy(*names).agg(F.sum("tokens").alias("_supply")), "supply")
+                      (estimated_tokens() if tokens is None else tokens).alias("tokens"), *nodes)
+    leaf = F.xxhash64(*names, *[F.col(n).isNull() for n in names]).alias("_leaf")
+    sizes = written(own.select("_id", "tokens", *names, leaf), "sizes")
+    supply = written(sizes.groupBy(*names).agg(F.sum("tokens").alias("_supply")), "supply")
     if total is None:
         total = int((supply.agg(F.sum("_supply")).first()[0] or 0) * SHARE)
-    plan = written(budgets(supply.withColumn("capacity", F.col("_supply") * epochs), names, total,
-                           weights).where("budget > 0"), "budgets")
-    leaf = F.xxhash64(*names, *[F.col(n).isNull() for n in names])
-    targets = plan.select(leaf.alias("_leaf"), "_supply", "budget")
-
-    order = F.xxhash64(F.lit(seed), "epoch", "_id", "_leaf")
+    plan = budgets(supply.withColumn("capacity", F.col("_supply") * epochs), names, total, weights)
     last = F.ceil(F.col("budget") / F.greatest("_supply", F.lit(1))).cast("int")
-
-    def ranged(rows: DataFrame) -> DataFrame:
-        """Rows of every epoch with their place and its range."""
-        return (beside(rows.withColumn("_leaf", leaf), targets, ["_leaf"])
-                .withColumn("epoch", F.explode(F.sequence(F.lit(1), last)))
-                .withColumn("_place", order)
-                .withColumn("_range", F.shiftright("_place", 64 - RANGE_BITS)))
-
-    sums = ranged(own.drop("_row")).groupBy("_leaf", "epoch", "_range").agg(
+    targets = written(plan.where("budget > 0").select(leaf, "budget", last.alias("_epochs")), "budgets")
+
+    def placed(rows: DataFrame, plan: DataFrame) -> DataFrame:
+        """Rows of every epoch of their leaf with their place in it."""
+        return rows.join(plan, "_leaf").withColumn(
+            "epoch", F.explode(F.sequence(F.lit(1), "_epochs"))).withColumn(
+            "_place", F.xxhash64(F.lit(seed), "epoch", "_id", "_leaf"))
+
+    # The row where a leaf's budget is used up is found in two steps: first the range of
+    # places that holds it, by sums of all ranges, then the row by the order in that range.
+    spot = F.shiftright("_place", 64 - RANGE_BITS).alias("_range")
+    sums = placed(sizes, targets).groupBy("_leaf", "epoch", spot).agg(
         F.sum("tokens").alias("_tokens"), F.first("budget").alias("_budget"))
     earlier = Window.partitionBy("_leaf").orderBy("epoch", "_range").rowsBetween(
         Window.unboundedPreceding, -1)
+    used_up = F.col("_before") + F.col("_tokens") >= F.col("_budget")
     ranges = written(sums.withColumn("_before", F.coalesce(F.sum("_tokens").over(earlier), F.lit(0)))
-                     .where("_before < _budget").drop("_budget"), "ranges")
-    # Ranges that fit whole need no order; only the one that crosses the budget does.
-    within = Window.partitionBy("_leaf", "epoch", "_range").orderBy("_place", "_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    rows = beside(ranged(own), ranges, ["_leaf", "epoch", "_range"])
-    whole = rows.where(F.col("_before") + F.col("_tokens") <= F.col("budget"))
-    crossing = rows.where(F.col("_before") + F.col("_tokens") > F.col("budget")).withColumn(
-        "_sum", F.col("_before") + F.coalesce(F.sum("tokens").over(within), F.lit(0)))
-    taken = crossing.where("_sum < budget").drop("_sum")
-    return whole.unionByName(taken).select("_row.*", "epoch", "tokens")
+                     .where(F.col("_before") < F.col("_budget")).where(used_up).select(
+        "_leaf", F.col("epoch").alias("_epoch"), F.col("_range").alias("_spot"), "_before"), "ranges")
+    within = Window.partitionBy("_leaf").orderBy("_place", "_id").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.struct("epoch", "_place", "_id")
+    cuts = (placed(sizes, targets.join(ranges, "_leaf")).where((F.col("epoch") == F.col("_epoch")) & (spot == F.col("_spot")))
+            .withColumn("_sum", F.col("_before") + F.coalesce(F.sum("tokens").over(within), F.lit(0)))
+            .where("_sum < budget").groupBy("_leaf").agg(F.max(place).alias("_last")))
+    limits = written(targets.join(cuts, "_leaf", "left"), "limits")
+    taken = placed(own.select("_row", "_id", "tokens", leaf), limits).where(F.col("_last").isNull() | (place <= F.col("_last")))
+    return taken.select("_row.*", "epoch", "tokens")
 
 
 def source_tree() -> dict[str, Column]:

@@ -336,3 +336,27 @@ def test_rank_files_are_read_by_path(tmp_path):
     with open(path, "w") as out:
         out.write("YQ== 0\nYg== 1\nYWI= 2\n")
     assert bpe.read_ranks(path) == {b"a": 0, b"b": 1, b"ab": 2}
+
+
+def test_mixing_equals_a_plain_walk(spark):
+    """Every source's rows in their seeded order, one after the other."""
+    rng = np.random.default_rng(12)
+    rows = [(int(i), "x" * int(rng.integers(0, 90)), "en", f"s{min(int(rng.integers(0, 6)), 3)}") for i in range(900)]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = mixing.mixed(docs, {"source": F.col("source")}, total=9000, weights={("s1",): 3, ("s2",): 0}, epochs=3)
+    got = sorted((r.source, r.epoch, r.doc_id) for r in found.collect())
+    leaf = F.xxhash64("source", F.lit(False))
+    places = {(e, r.doc_id): r.p for e in (1, 2, 3) for r in docs.select("doc_id", F.xxhash64(
+        F.lit(0), F.lit(e), "doc_id", leaf).alias("p")).collect()}
+    supply = {s: sum(-(-len(t) // 4) for _, t, _, x in rows if x == s) for s in ("s0", "s1", "s2", "s3")}
+    budget = {r.source: r.budget for r in mixing.budgets(spark.createDataFrame(
+        [(s, 3 * n) for s, n in supply.items()], "source string, capacity long"), ["source"], 9000,
+        {("s1",): 3, ("s2",): 0}).collect()}
+    want = []
+    for source, left in budget.items():
+        own = [(i, -(-len(t) // 4)) for i, t, _, s in rows if s == source]
+        for epoch, (i, n) in [(e, d) for e in (1, 2, 3) for d in sorted(own, key=lambda d: places[e, d[0]])]:
+            if left > 0:
+                want.append((source, epoch, i))
+            left -= n
+    assert max(e for _, e, _ in want) > 1 and got == sorted(want)
