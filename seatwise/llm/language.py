@@ -9,11 +9,11 @@ gains more than a penalty, so that a text in one language keeps one language.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ ROUNDS = 12
 RUN_BYTES = 1 << 19
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: ASCII signs and digits read as blanks, letters in lower case.
 PLAIN = bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c in range(256)).lower()
 
@@ -112,14 +112,15 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
 
     About ``docs_per_language`` documents of each language are read, whole,
     picked by a hash of their id; all of them where there are fewer. Rows
-    without text or label teach nothing. Fails if no row has both.
+    without text or label teach nothing. If no row has both, the model
+    knows no language and finds none.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
         F.pmod(F.xxhash64(id_col), F.lit(1 << 20)).alias("draw"))
     totals = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not totals:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((0, 1 << GRAM_BITS), np.float32))
     chance = F.create_map(*[F.lit(x) for lang, n in totals.items()
                             for x in (lang, int(docs_per_language / n * (1 << 20)) + 1)])
 
@@ -155,7 +156,7 @@ def detected(spark: SparkSession, model: LanguageModel, text: str | Column) -> C
     @F.pandas_udf("lang string, score double, shares map<string, double>")
     def detect(texts: pd.Series) -> pd.DataFrame:
         known, out = shared.value, [(UNKNOWN, 0.0, {})] * len(texts)
-        where = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+        where = [i for i, t in enumerate(texts) if known.languages and t and LETTER.search(t)]
         for a, b in runs([len(texts[i]) for i in where], RUN_BYTES):
             for i, row, score in zip(where[a:b], *known.shares([texts[i] for i in where[a:b]])):
                 out[i] = (known.languages[row.argmax()], float(score),

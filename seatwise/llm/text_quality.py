@@ -100,19 +100,25 @@ class Linear:
         return Linear(self.weights, self.bias, float(w[0]), float(w[1]))
 
 
-def sure_rows(free: DataFrame, models: list[Linear], share: float, good: float) -> pd.DataFrame:
-    """The rows of ``free`` that a view is surest about: ``share`` of all rows, of
+def sure_rows(rows: DataFrame, models: list[Linear], share: float, good: float,
+              known: DataFrame | None = None) -> pd.DataFrame:
+    """The rows that a view is surest about: ``share`` of all rows, of
     which ``good`` are of good quality, and those that tie with them. ``m0`` and
     ``m1`` hold the quality by each view, -1 where it isn't sure. Of more than
-    ``UNLABELLED`` rows, those with the smallest ``draw`` are returned."""
+    ``UNLABELLED`` rows, those with the smallest ``draw`` are returned, and one of those
+    that repeat a ``doc_id``. Rows that ``known`` names are left out; they are told apart by
+    their scores alone, and features are fetched for the chosen rows only."""
     @F.pandas_udf("array<int>")
     def steps(words: pd.Series, page: pd.Series) -> pd.Series:
         both = [m.logits(np.stack(x)) for m, x in zip(models, (words, page))]
         return pd.Series(list(np.rint(100 * np.stack(both, axis=1)).astype(np.int32)), dtype=object)
 
-    scored = free.withColumn("s", steps("words", "page"))
+    scored = rows.select("doc_id", "draw", steps("words", "page").alias("s"))
+    scored = written(scored if known is None else scored.join(known, "doc_id", "left_anti"), "scored")
     # Logits are bounded, so there are few steps however many documents there are.
     counts = scored.select(F.posexplode("s").alias("view", "step")).groupBy("view", "step").count().toPandas()
+    if counts.empty:
+        return pd.DataFrame(columns=["doc_id", "words", "page", "m0", "m1"])
     marks = []
     for view in (0, 1):
         own = counts[counts["view"] == view].sort_values("step")
@@ -122,22 +128,25 @@ def sure_rows(free: DataFrame, models: list[Linear], share: float, good: float)
         at = F.col("s")[view]
         marks.append(F.when(F.lit(bool(low >= high)), -1).when(at <= int(low), 0).when(at >= int(high), 1)
                      .otherwise(-1).alias(f"m{view}"))
-    return (scored.select("doc_id", "draw", "words", "page", *marks).where("m0 >= 0 or m1 >= 0")
-            .orderBy("draw", "doc_id").limit(UNLABELLED).toPandas())
+    chosen = (scored.select("doc_id", "draw", *marks).where("m0 >= 0 or m1 >= 0")
+              .orderBy("draw", "doc_id").limit(UNLABELLED).dropDuplicates(["doc_id"]))
+    return (rows.select("doc_id", "words", "page").join(F.broadcast(chosen), "doc_id")
+            .dropDuplicates(["doc_id"]).toPandas().sort_values(["draw", "doc_id"], ignore_index=True))
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, free: DataFrame, rounds: int = ROUNDS) -> list[Linear]:
+def co_train(views: list[np.ndarray], labels: np.ndarray, rows: DataFrame, known_ids: DataFrame,
+             rounds: int = ROUNDS) -> list[Linear]:
     """A calibrated classifier for each of two views, from labelled documents and
-    the table ``free`` of all others. Every round lets the views name more of them."""
+    all ``rows`` that ``known_ids`` doesn't name. Every round lets the views name more of them."""
     aside = np.arange(len(labels)) % 5 == 0
     if len(set(labels[~aside].tolist())) < 2:
         aside[:] = False
     taught, known = [x[~aside] for x in views], labels[~aside]
     models = [Linear.fit(x, known) for x in taught]
-    for n in range(1, rounds + 1 if free.count() else 1):
-        rows = sure_rows(free, models, n * SURE, float(known.mean()))
+    for n in range(1, rounds + 1):
+        sure = sure_rows(rows, models, n * SURE, float(known.mean()), known_ids)
         for k, name in enumerate(("words", "page")):
-            told = rows[rows[f"m{1 - k}"] >= 0]
+            told = sure[sure[f"m{1 - k}"] >= 0]
             if len(told):
                 models[k] = Linear.fit(np.vstack((taught[k], np.stack(told[name]))),
                                        np.concatenate((known, told[f"m{1 - k}"])))
@@ -165,27 +174,30 @@ def quality_scores(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) ->
     ``docs`` has ``doc_id, text, lang, source`` and ``labels`` has ``doc_id,
     quality`` (0 or 1; other rows teach nothing). A null text counts as empty, a
     null language or source as a value of its own. Repeated rows get equal
-    scores. Fails if the labels don't hold both classes. The labelled documents
+    scores. Without labelled documents of both classes nothing can be
+    learnt, and all scores are null. The labelled documents
     learnt from are drawn by a hash of their id, about ``LABELLED`` of them at most;
     every document without a label is scored in every round.
     """
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(
-        F.max("quality").alias("quality"))
+    known = written(labels.where("quality in (0, 1)").groupBy("doc_id").agg(
+        F.max("quality").alias("quality")), "labels")
     marked = known.count()
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("quality")), F.lit(1 << 30)) / (1 << 30)
     rows = docs.select("doc_id", "text", "lang", "source")
-    chosen = rows.where(draw < LABELLED / max(marked, 1)).join(
-        known.where(draw < LABELLED / max(marked, 1)), "doc_id")
     words, page = _features("text", "lang", "source")
-    free = written(rows.join(known, "doc_id", "left_anti").select(
+    # No join carries texts: the features of all documents are written first.
+    features = written(rows.select(
         "doc_id", draw.alias("draw"), words.cast("array<float>").alias("words"),
-        page.cast("array<float>").alias("page")), "unlabelled")
-    sample = chosen.select("doc_id", "quality", words.alias("words"), page.alias("page")).toPandas()
+        page.cast("array<float>").alias("page")), "features")
+    drawn = F.col("draw") < LABELLED / max(marked, 1)
+    sample = features.where(drawn).join(known, "doc_id").select("doc_id", "quality", "words", "page").toPandas()
     sample = sample.sort_values("doc_id", kind="stable")
     marks = sample["quality"].to_numpy()
     if not {0, 1} <= set(marks.tolist()):
-        raise ValueError("labels of both classes are needed")
-    models = co_train([np.stack(sample["words"]), np.stack(sample["page"])], marks, free, rounds)
+        unknown = F.lit(None).cast("double")
+        return rows.select("doc_id", *[unknown.alias(n) for n in ("score", "text_score", "page_score")])
+    models = co_train([np.stack(sample["words"]), np.stack(sample["page"])], marks, features,
+                      known.select("doc_id"), rounds)
     prior = float(np.log((marks == 1).sum() / (marks == 0).sum()))
     shared = docs.sparkSession.sparkContext.broadcast((models, prior))
 

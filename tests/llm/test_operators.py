@@ -360,3 +360,22 @@ def test_mixing_equals_a_plain_walk(spark):
                 want.append((source, epoch, i))
             left -= n
     assert max(e for _, e, _ in want) > 1 and got == sorted(want)
+
+
+def test_nothing_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some words", None, "s"), (2, None, None, None)], DOCS)
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    for rows in (docs, docs.limit(0)):
+        n = rows.count()
+        scores = text_quality.quality_scores(rows, labels).collect()
+        assert len(scores) == n and all(r.score is None for r in scores)
+        found = rows.select(language.detected(spark, language.fit(rows), "text").alias("d")).collect()
+        assert len(found) == n and all(r.d.lang == "und" for r in found)
+        assert language.keep_identified(spark, rows).isEmpty()
+
+
+def test_number_signs_are_no_letters(spark, small):
+    model = language.fit(spark.read.parquet(f"{small}/documents.parquet"))
+    docs = spark.createDataFrame([("½ ² ①",), ("½ a",)], "text string")
+    found = [r.d.lang == "und" for r in docs.select(language.detected(spark, model, "text").alias("d")).collect()]
+    assert found == [True, False]
