@@ -29,13 +29,13 @@ def _ranked(found: DataFrame, code: str, most: int | None, latest_first: bool =
 
 def _behind_conferences(cmds: DataFrame, confs: DataFrame) -> DataFrame:
     """Details of the refused requests of one kind, judged by themselves."""
-    codes = log.settle_conferences(cmds, confs)
+    codes = proposals.settle_conferences(cmds, confs)
     changes = cmds.join(codes.where("error_code IS NULL"), "cmd_id", "left_semi")
-    versions = log.conference_versions(confs, changes).checkpoint()
+    versions = proposals.conference_versions(confs, changes).checkpoint()
     refused = cmds.join(codes.where("error_code IS NOT NULL"), "cmd_id")
-    clashing = log.with_target(refused.where(F.col("error_code") == proposals.TIME_WINDOW_CONFLICT), versions)
-    clashes = log.calendar_clashes(clashing.select("cmd_id", "ts", "conf", "m_s", "m_e"), versions)
-    active = log.active_proposals(refused.where(F.col("error_code") == proposals.USER_HAS_ACTIVE_PROPOSAL), versions)
+    clashing = proposals.with_target(refused.where(F.col("error_code") == proposals.TIME_WINDOW_CONFLICT), versions)
+    clashes = proposals.calendar_clashes(clashing.select("cmd_id", "ts", "conf", "m_s", "m_e"), versions)
+    active = proposals.active_proposals(refused.where(F.col("error_code") == proposals.USER_HAS_ACTIVE_PROPOSAL), versions)
     return _ranked(clashes, proposals.TIME_WINDOW_CONFLICT, SHOWN).unionByName(
         _ranked(active, proposals.USER_HAS_ACTIVE_PROPOSAL, 1, latest_first=True))
 
@@ -49,11 +49,11 @@ def refusal_details(requests: DataFrame, confs: DataFrame, users: DataFrame, pai
     that the requester was registered to. Other requests give no row.
     """
     checkpoint_root(requests.sparkSession)
-    cmds = log.conference_commands(requests).checkpoint()
+    cmds = proposals.conference_commands(requests).checkpoint()
     parts = [_behind_conferences(cmds.where(F.col("kind") == kind), confs)
-             for kind in (log.PROPOSE, log.EDIT, log.REVIEW)]
+             for kind in (proposals.PROPOSE, proposals.EDIT, proposals.REVIEW)]
 
-    versions = log.conference_versions(confs, cmds.limit(0)).checkpoint()
+    versions = proposals.conference_versions(confs, cmds.limit(0)).checkpoint()
     seats = log.seat_requests(requests, versions, users, pairs).checkpoint()
     codes = log.settle_seats(seats)
     accepted = codes.where("error_code IS NULL").select("cmd_id")

@@ -31,6 +31,13 @@ def order() -> Column:
     return F.struct("ts", "cmd_id")
 
 
+def valid_then(since: str = "since", until: str = "until") -> Column:
+    """True for versions that hold when the request comes; null is no limit. The
+    request that ends a version still finds it."""
+    return ((F.col(since).isNull() | (F.col(since) < order()))
+            & (F.col(until).isNull() | (order() <= F.col(until))))
+
+
 def commands_for(requests: DataFrame, method: str, route: str) -> DataFrame:
     """One typed row per command of one action.
 
@@ -90,5 +97,5 @@ def publish(spark: SparkSession, job: str, result: DataFrame, **tables: DataFram
     return spark.read.schema(result.schema).parquet(f"{folder}/result.parquet")
 
 
-__all__ = ["FAIL_PARSE_REQUEST", "VALIDATION_ERROR", "NOT_FOUND", "FORBIDDEN_USER", "order",
+__all__ = ["FAIL_PARSE_REQUEST", "VALIDATION_ERROR", "NOT_FOUND", "FORBIDDEN_USER", "order", "valid_then",
            "commands_for", "member", "typed_ok", "when", "first_winners", "publish"]
