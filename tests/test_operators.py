@@ -6,12 +6,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from seatwise.operators.intervals import overlap_join
+from seatwise.operators.intervals import DAY_SECONDS, _binned, _levelled, overlap_join
 from seatwise.operators.ranking import running_total
 
 BASE = dt.datetime(2024, 3, 1)
 # Quarter-hour offsets over a few days: ties, touching and inverted intervals.
 offsets = st.integers(min_value=0, max_value=4 * 24 * 4)
+# Start day and length in days, from hours to millennia.
+spans = st.lists(st.tuples(st.integers(-3000, 3000),
+                           st.sampled_from([0, 1, 2, 63, 64, 65, 900, 4095, 4096, 300_000, 2_000_000])),
+                 min_size=1, max_size=25)
 intervals = st.lists(st.tuples(offsets, offsets), min_size=1, max_size=25)
 
 
@@ -43,6 +47,28 @@ def test_overlap_join_equals_nested_loop(spark, left, right, closed, width):
     assert set(got) == _naive(left, right, closed)
 
 
+@settings(max_examples=12, deadline=None)
+@given(left=spans, right=spans, closed=st.booleans(), keyed=st.booleans())
+def test_overlap_join_of_short_and_very_long_intervals(spark, left, right, closed, keyed):
+    def table(rows, p):
+        made = [(i, 1, BASE + dt.timedelta(days=s), BASE + dt.timedelta(days=s + n))
+                for i, (s, n) in enumerate(rows)]
+        return spark.createDataFrame(made, f"{p} int, {p}k int, {p}s timestamp, {p}e timestamp")
+
+    got = [(r.l, r.r) for r in overlap_join(table(left, "l"), table(right, "r"), "ls", "le", "rs", "re",
+                                            closed=closed, keys=[("lk", "rk")] if keyed else None).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == _naive([(s, s + n) for s, n in left], [(s, s + n) for s, n in right], closed)
+
+
+def test_long_intervals_fill_few_blocks(spark):
+    row = spark.createDataFrame([(dt.datetime(1, 1, 2), dt.datetime(9998, 12, 31))],
+                                "s timestamp, e timestamp")
+    for is_left in (True, False):
+        assert _binned(_levelled(row, "s", "e", "x", DAY_SECONDS, is_left), "s", "e", "x",
+                       DAY_SECONDS).count() < 100
+
+
 @settings(max_examples=8, deadline=None)
 @given(rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]),
                                st.integers(0, 10_000), st.integers(0, 3)),
