@@ -2,11 +2,12 @@
 
 The score of a row is the sum of one contribution per dimension. Each dimension
 is a list of the rows sorted by value, read from its best end: the high end for
-a positive query component, the low end for a negative one. What has been read
-bounds every row's score. A component that was read counts as it is; one that
-was not is no better than the last value read and no worse than the list's far
-end. Rows whose upper bound lies below the k-th best lower bound cannot
-qualify. Once few enough remain, their final scores are resolved.
+a positive query component, the low end for a negative one. Entries that have been
+read add up to a partial score for each row met so far. A part not yet read is no
+worse than the far end of its list and no better than the last entry read, which
+bounds every score from below and above. Reading stops once rows that were not met
+cannot reach the k-th best lower bound. The final scores of those that still can are
+resolved then.
 """
 
 from __future__ import annotations
@@ -22,43 +23,60 @@ from seatwise.llm.vectors import in_blocks, ranked, usable
 K = 5
 SCALE = 256
 QUERY_EVERY = 50
-#: Shares of each list that have been read when bounds are compared.
-DEPTHS = (1 / 2, 3 / 4, 7 / 8, 1)
-#: Scores are resolved once at most this share of the rows is left.
-RESOLVE = 1 / 16
-QUERIES_AT_ONCE = 64
-
-
-def best_rows(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, k: int) -> list[np.ndarray]:
-    """For each query (integers, one per line) the positions of all rows that may
-    be among its ``k`` best, ties included. ``own`` is a matrix that marks rows
-    which a query must not find."""
-    lists = np.sort(rows, axis=0)
-    n = len(rows)
-    low, high = lists[0], lists[-1]
-    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
-    weights = np.hstack((up, down)).astype(np.float64)
-    k = min(k, n)
-    found: list[np.ndarray] = [np.arange(0)] * len(queries)
-    left = np.arange(len(queries))
-    for depth in DEPTHS:
-        read_rows = max(int(np.ceil(depth * n)), 1)
-        top, bottom = lists[n - read_rows], lists[read_rows - 1]
-        most = np.hstack((np.maximum(rows, top), np.minimum(rows, bottom))).astype(np.float64)
-        least = np.hstack((np.where(rows >= top, rows, low),
-                           np.where(rows <= bottom, rows, high))).astype(np.float64)
-        upper = weights[left] @ most.T
-        lower = weights[left] @ least.T
-        upper[own[left]] = lower[own[left]] = -np.inf
-        limit = np.partition(lower, n - k, axis=1)[:, n - k]
-        able = (upper >= limit[:, None]) & ~own[left]
-        done = (able.sum(axis=1) <= max(RESOLVE * n, k)) | (depth == 1)
-        for at in np.flatnonzero(done):
-            found[left[at]] = np.flatnonzero(able[at])
-        left = left[~done]
-        if not len(left):
-            break
-    return found
+#: The share of each list that is read before bounds are first compared; it
+#: doubles from one comparison to the next.
+FIRST_READ = 1 / 64
+#: Whole numbers below this are exact in floating point.
+EXACT = 2 ** 53
+
+
+class SortedLists:
+    """One list per dimension with all rows of a block, by rising value."""
+
+    def __init__(self, rows: np.ndarray):
+        order = np.argsort(rows.T, axis=1)
+        self.values = np.take_along_axis(rows.T, order, axis=1).astype(np.float64)
+        self.rows = order.astype(np.int32)
+
+    def best_rows(self, query: np.ndarray, k: int, own: int | None = None) -> tuple[np.ndarray, int]:
+        """The positions of all rows that may be among the ``k`` best for ``query``,
+        ties included, and the number of list entries read. The row at position
+        ``own`` is not to be found."""
+        n = self.rows.shape[1]
+        k = min(k, n - (own is not None))
+        if k == 0:
+            return np.arange(0), 0
+        if np.abs(self.values[:, [0, -1]]).max(axis=1) @ np.abs(query) >= EXACT:
+            raise ValueError("inner products must stay below 2**53")
+        # Lists that don't count for this query are not read.
+        sides = [(np.flatnonzero(query > 0), True), (np.flatnonzero(query < 0), False)]
+        weights = [query[lists, None].astype(np.float64) for lists, _ in sides]
+        worst = [self.values[lists, 0 if from_top else -1][:, None] * w
+                 for (lists, from_top), w in zip(sides, weights)]
+        lower = np.full(n, sum(w.sum() for w in worst))
+        start, end = 0, max(int(n * FIRST_READ), k)
+        while True:
+            end = min(end, n)
+            last = []
+            for (lists, from_top), weight, least in zip(sides, weights, worst):
+                part = slice(n - end, n - start) if from_top else slice(start, end)
+                gains = self.values[lists, part] * weight - least
+                lower += np.bincount(self.rows[lists, part].ravel(), gains.ravel(), n)
+                last.append(gains[:, 0 if from_top else -1])
+            if own is not None:
+                lower[own] = -np.inf
+            limit = np.partition(lower, n - k)[n - k]
+            unmet = sum(w.sum() for w in worst) + sum(g.sum() for g in last)
+            if end == n or unmet < limit:
+                break
+            start, end = end, 2 * end
+        upper = lower
+        if end < n:
+            upper = lower + sum(g.sum() for g in last)
+            for (lists, from_top), gain in zip(sides, last):
+                part = slice(n - end, n) if from_top else slice(0, end)
+                upper -= np.bincount(self.rows[lists, part].ravel(), np.repeat(gain, end), n)
+        return np.flatnonzero((upper >= limit) & (lower > -np.inf)), end * np.count_nonzero(query)
 
 
 def _search(k: int):
@@ -66,15 +84,13 @@ def _search(k: int):
         parts = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
         if len(queries) and len(rows):
             vectors, ids = np.stack(rows["vector"]), rows["id"].to_numpy()
-            for a in range(0, len(queries), QUERIES_AT_ONCE):
-                some = queries[a:a + QUERIES_AT_ONCE]
-                asked, names = np.stack(some["vector"]), some["id"].to_numpy()
-                able = best_rows(asked, vectors, names[:, None] == ids[None, :], k)
-                for name, query, at in zip(names, asked, able):
-                    scores = vectors[at] @ query
-                    first = np.lexsort((ids[at], -scores))[:k]
-                    parts.append(pd.DataFrame({"query_id": name, "vec_id": ids[at][first],
-                                               "score": scores[first]}))
+            lists, places = SortedLists(vectors), {name: at for at, name in enumerate(ids)}
+            for name, query in zip(queries["id"], queries["vector"]):
+                able, _ = lists.best_rows(query, k, places.get(name))
+                scores = vectors[able] @ query
+                first = np.lexsort((ids[able], -scores))[:k]
+                parts.append(pd.DataFrame({"query_id": name, "vec_id": ids[able][first],
+                                           "score": scores[first]}))
         return pd.concat(parts)
 
     return search
@@ -84,8 +100,8 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = K) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` rows with the greatest
     inner product for each query, ties to the smaller id.
 
-    Both tables hold ``id`` and ``vector``, an array of whole numbers whose inner
-    products stay below 2**53. A query does not find its own id, and finds only
+    Both tables hold ``id`` and ``vector``, an array of whole numbers. Inner
+    products that could reach 2**53 raise an error. A query does not find its own id, and finds only
     vectors of its length. Null vectors and ids take no part; of rows that
     repeat an id one does. Queries without any candidate return nothing.
     """

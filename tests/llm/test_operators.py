@@ -278,6 +278,26 @@ def test_searches_agree_with_all_pairs(spark, tmp_path, n):
         assert right >= 0.9 * total
 
 
+def test_sorted_lists_are_read_until_no_other_row_can_qualify():
+    rng = np.random.default_rng(5)
+    for rows, share in ((np.floor(rng.pareto(1, (4000, 6)) * 100).astype("i8"), 0.2),  # few large values
+                        (rng.integers(-9, 9, (500, 8)), 1), (np.ones((40, 3), "i8"), 1)):
+        lists, entries = topk.SortedLists(rows), 0
+        for own in range(20):
+            query = rows[own] if share == 1 else rng.integers(1, 9, 6)
+            able, read = lists.best_rows(query, 5, own)
+            scores = rows @ query
+            others = np.delete(np.arange(len(rows)), own)
+            fifth = np.sort(scores[others])[-5]
+            assert own not in able and set(others[scores[others] >= fifth]) <= set(able)
+            entries += read / 20
+        assert entries <= share * rows.size
+    assert len(lists.best_rows(np.zeros(3, "i8"), 5)[0]) == 40
+    assert not len(topk.SortedLists(rows[:1]).best_rows(rows[0], 5, 0)[0])
+    with pytest.raises(ValueError):
+        topk.SortedLists(rows << 40).best_rows(rows[0] << 40, 5)
+
+
 def test_licences_of_files_and_directories(spark):
     notice = "Licensed under the Apache License, Version 2.0."
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"),
