@@ -110,17 +110,19 @@ def seek_pages(requests: DataFrame, candidates: DataFrame, group: list[str],
 
 
 def window_pages(pairs: DataFrame, requests: DataFrame, id_col: str,
-                 max_limit: int = MAX_PAGE) -> tuple[DataFrame, DataFrame]:
+                 max_limit: int = MAX_PAGE,
+                 order: list[Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """Pages from request-candidate pairs already filtered to the cursor side.
 
     ``pairs``: ``cmd_id``, ``limit``, ``_backward`` (a before-cursor page),
     ``_seek`` (a long that grows moving away from the cursor, so the rows
-    nearest the cursor come first) and payload. ``requests``: ``cmd_id`` of
+    nearest the cursor come first; ``order`` names other columns for it) and payload.
+    ``requests``: ``cmd_id`` of
     every answered request, so that requests with no candidates still get an
     empty envelope. Returns ``(rows, envelopes)``; ranks follow the listing
     order, which for a backward page is the reverse of the seek order.
     """
-    seek = Window.partitionBy("cmd_id").orderBy("_seek")
+    seek = Window.partitionBy("cmd_id").orderBy(*(order or ["_seek"]))
     whole = Window.partitionBy("cmd_id")
     near = (pairs.withColumn("_rn", F.row_number().over(seek))
             .where(F.col("_rn") <= max_limit + 1)

@@ -191,8 +191,7 @@ def schedule_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
     error = _first_error(*checks, _when((F.col("requester_role") == "user")
                                         & (target != F.col("requester_id")), FORBIDDEN_USER))
     judged = cmds.withColumn("error_code", error)
-    positions = conference_positions(confs)
-    keys = positions.select(F.col("id").alias("_cursor"), F.col("pos_start").alias("_cursor_pos"))
+    keys = confs.select(F.col("id").alias("_cursor"), F.struct("starts_at", "id").alias("_from"))
     ok = (judged.where(F.col("error_code").isNull())
           .select("cmd_id", "ts", target.alias("user_id"), as_int(F.col("_limit")).alias("limit"),
                   as_bool(past).alias("_past"),
@@ -200,22 +199,22 @@ def schedule_pages(requests: DataFrame, confs: DataFrame, users: DataFrame,
                              cursor(F.col("_before"), True)).alias("_cursor"),
                   cursor(F.col("_before"), True).isNotNull().alias("_backward"))
           .join(keys, "_cursor", "left"))
-    counts = seats_taken(pairs)
-    mine = (pairs.join(confs.select(F.col("id").alias("conference_id"), "title", "starts_at",
-                                    "ends_at", "host_id"), "conference_id", "inner")
-            .join(host_names(users), "host_id", "inner")
-            .join(counts, "conference_id", "left")
-            .join(positions.select(F.col("id").alias("conference_id"), "pos_start"),
-                  "conference_id", "inner")
-            .withColumn("seats_taken", F.coalesce("seats_taken", F.lit(0).cast("long"))))
-    seek = F.when(F.col("_backward"), -F.col("pos_start")).otherwise(F.col("pos_start"))
-    cursor_seek = F.when(F.col("_backward"), -F.col("_cursor_pos")).otherwise(F.col("_cursor_pos"))
+    shown = (confs.join(host_names(users), "host_id", "inner")
+             .select(F.col("id").alias("conference_id"), "title", "starts_at", "ends_at", "host_id", "host_name"))
+    mine = (pairs.join(ok.select("user_id").distinct(), "user_id", "left_semi")
+            .join(shown.select("conference_id", "starts_at", "ends_at"), "conference_id", "inner"))
+    key, backward = F.struct("starts_at", "conference_id"), F.col("_backward")
+    beyond = F.when(backward, key < F.col("_from")).otherwise(key > F.col("_from"))
     joined = (ok.join(mine, "user_id", "inner")
-              .withColumn("_seek", seek)
               .where((F.col("_past") | (F.col("ends_at") > F.col("ts")))
-                     & (F.col("_cursor").isNull()
-                        | (F.col("_cursor_pos").isNotNull() & (F.col("_seek") > cursor_seek)))))
-    rows, env = window_pages(joined, ok, "conference_id")
+                     & (F.col("_cursor").isNull() | (F.col("_from").isNotNull() & beyond)))
+              .select("cmd_id", "limit", "_backward", "conference_id", F.when(~backward, key).alias("_up"),
+                      F.when(backward, key).alias("_down")))
+    rows, env = window_pages(joined, ok, "conference_id", order=[F.col("_up").asc(), F.col("_down").desc()])
+    # Titles, names and counts are fetched for the rows of the pages only.
+    rows = (rows.select("cmd_id", "rank", "conference_id").join(shown, "conference_id", "inner")
+            .join(seats_taken(pairs), "conference_id", "left")
+            .withColumn("seats_taken", F.coalesce("seats_taken", F.lit(0).cast("long"))))
     return (rows.select("cmd_id", "rank", "conference_id", "title", "starts_at", "ends_at",
                         "host_id", "host_name", "seats_taken"), _envelopes(judged, env))
 

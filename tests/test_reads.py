@@ -1,4 +1,4 @@
-from seatwise.plans import allocation, conflicts, directory
+from seatwise.plans import allocation, conflicts, directory, recommendations
 from tests import one_by_one
 from tests.sql_check import assert_same
 
@@ -46,3 +46,9 @@ def test_directory_listings(spark, medium):
 def test_profiles_match_sql(spark, medium):
     from seatwise.plans import profiles
     assert_same(profiles.profiles_job(spark, medium), medium, profiles.PROFILES_SQL)
+
+
+def test_recommended_conferences(spark, small, medium):
+    for root in (small, medium):
+        assert_same(recommendations.recommend_conferences_job(spark, root), root,
+                    recommendations.RECOMMEND_CONFERENCES_SQL)
