@@ -33,7 +33,7 @@ LINKS, ENTRY_EVERY = 16, 4
 STORE_RATIO, STORE_LISTS = 1.03, 4
 #: A query reads lists up to this ratio, and at least so many: where a group of
 #: alike vectors fills several lists, the nearest centroid can be all but reached.
-READ_RATIO, READ_LISTS = 1.12, 12
+READ_RATIO, READ_LISTS = 1.25, 16
 
 
 def _halves(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -23,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import secrets
 import unicodedata
 
 import pandas as pd
@@ -77,6 +78,7 @@ ENTITY = re.compile(
     rf"|(?P<title>(?:{TITLE}\s+)+)(?:{INITIAL})*(?P<person>{NAME}(?: {NAME}| (?:{INITIAL})+{NAME}){{0,2}})")
 #: Texts without a match of this hold no entity.
 HINT = re.compile(rf"@|\d\D?\d\D?\d|AKIA|ASIA|gh[pousr]_|sk-|(?=[pPtTsSaA])(?i:{LABEL})|{TITLE}")
+KEY_SETTING = "seatwise.surrogates.key"
 LETTERS_ONLY = re.compile(r"[^\W\d_]+")
 
 
@@ -197,6 +199,11 @@ def _check_sum(digits: str) -> int:
     return sum(d - 9 * (d > 9) for d in turned) % 10
 
 
+def _iban_rest(value: str) -> int:
+    """The remainder by 97 that an IBAN's check digits settle; 1 for a valid one."""
+    return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The replacement of an entity at the given attempt, in the form of ``value``.
     Later attempts lengthen names, addresses, phone numbers and secrets, so that
@@ -211,7 +218,11 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "ip":
         return ".".join(str(1 + draw(254)) for _ in range(4))
     if kind == "iban":
-        return value[:2] + draw.like(value[2:])
+        new = value[:2] + draw.like(value[2:])
+        if _iban_rest(canonical(kind, value)) != 1:
+            return new
+        open_ = new[:2] + "00" + new[4:]
+        return f"{new[:2]}{98 - _iban_rest(canonical(kind, open_)):02d}{new[4:]}"
     if kind == "secret" and value[:4] in ("AKIA", "ASIA"):
         return value[:4] + draw.like(value[4:])
     if kind == "secret" and re.fullmatch(r"[0-9a-f]+", value):
@@ -338,10 +349,16 @@ def with_surrogates(docs: DataFrame, key: bytes, text_col: str = "text") -> Data
 
 
 def surrogates_job(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with personal data replaced. The key comes from the
-    setting ``seatwise.surrogates.key``; set it to a secret of your own."""
+    """All documents with personal data replaced, by the session's key."""
     return with_surrogates(read(spark, folder, "documents"), secret_key(spark))
 
 
 def secret_key(spark: SparkSession) -> bytes:
-    return spark.conf.get("seatwise.surrogates.key", "change this key").encode()
+    """The key in the setting ``seatwise.surrogates.key``. Set it to a secret of your
+    own to get the same surrogates in every session. A session without one draws a
+    random key and keeps it, as a key that others know would let them test guesses."""
+    key = spark.conf.get(KEY_SETTING, "")
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key.encode()

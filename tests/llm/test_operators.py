@@ -152,6 +152,22 @@ def test_the_checked_surrogate_is_the_written_one(kind, value):
         assert surrogates.canonical(kind, written) == checked
 
 
+def test_ibans_keep_valid_check_digits():
+    for value, rest in (("GB82 WEST 1234 5698 7654 32", 1), ("DE89370400440532013000", 1), ("DE12 3456 7890 1234 5678 90", None)):
+        for attempt in range(5):
+            new = surrogates.surrogate(b"key", "iban", value, attempt)
+            assert new != value and [c.isalpha() for c in new] == [c.isalpha() for c in value]
+            assert rest is None or surrogates._iban_rest(surrogates.canonical("iban", new)) == rest
+
+
+def test_a_session_without_a_key_draws_one(spark):
+    drawn = surrogates.secret_key(spark)
+    assert len(drawn) == 64 and surrogates.secret_key(spark) == drawn
+    spark.conf.unset(surrogates.KEY_SETTING)
+    assert surrogates.secret_key(spark) != drawn
+    spark.conf.unset(surrogates.KEY_SETTING)
+
+
 def test_international_numbers_stay_distinct(spark):
     numbers = [f"+1 {i // 100:02} {i % 100:02}" for i in range(0, 10_000, 20)]
     docs = spark.createDataFrame([(i, f"call {n}") for i, n in enumerate(numbers)], "doc_id int, text string")
@@ -278,6 +294,21 @@ def test_searches_agree_with_all_pairs(spark, tmp_path, n):
         assert right >= 0.9 * total
 
 
+def test_neighbours_are_found_through_many_lists():
+    """Vectors without clusters are the hardest case for an index of lists."""
+    points = np.random.default_rng(2).normal(size=(30_000, 16))
+    index = neighbours.Centroids.fit(points[::2], -(-len(points) // neighbours.LIST_SIZE))
+    stored = index.stored_in(points)
+    assert len(index.centres) >= 50 and max(map(len, stored)) > 1
+    found = read = 0
+    for i in range(0, len(points), 300):
+        lists = set(index.read_by(points[i]).tolist())
+        near = np.argsort(((points - points[i]) ** 2).sum(axis=1))[1:neighbours.K + 1]
+        found += sum(not lists.isdisjoint(stored[j].tolist()) for j in near)
+        read += len(lists) / len(index.centres)
+    assert found >= 0.9 * 100 * neighbours.K and read < 0.6 * 100
+
+
 def test_sorted_lists_are_read_until_no_other_row_can_qualify():
     rng = np.random.default_rng(5)
     for rows, share in ((np.floor(rng.pareto(1, (4000, 6)) * 100).astype("i8"), 0.2),  # few large values
