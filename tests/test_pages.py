@@ -53,3 +53,36 @@ def test_schedule_pages_equal_one_at_a_time(spark, medium):
     got = sorted((r.cmd_id, r.rank, r.conference_id)
                  for r in pages.schedule_pages_job(spark, medium).collect())
     assert got == sorted(rows)
+
+
+def _upcoming_after(spark, ended):
+    """Pages and envelopes of one request for the next two conferences, and the number
+    of Spark jobs they took, in a made-up catalog where ``ended`` others are over."""
+    confs = spark.range(ended + 3).selectExpr(
+        "concat('018b0000-0000-7000-8000-', lpad(id, 12, '0')) AS id", "'Talk' AS title", "'approved' AS status",
+        "10 AS seats", f"timestampadd(HOUR, id - {ended}, timestamp'2024-01-16 12:00:00') AS starts_at",
+        "'018a0000-0000-7000-8000-000000000000' AS host_id", "CAST(NULL AS timestamp) AS deleted_at").selectExpr(
+        "*", "timestampadd(MINUTE, 30, starts_at) AS ends_at")
+    users = spark.sql("SELECT '018a0000-0000-7000-8000-000000000000' AS id, 'Host' AS name")
+    request = spark.sql("""SELECT 1L AS cmd_id, timestamp'2024-01-16 12:00:00' AS ts, 'GET' AS method,
+        '/api/v1/conferences' AS route, '/api/v1/conferences' AS path, 'u' AS requester_id, 'admin' AS requester_role,
+        timestamp'2025-01-01' AS token_expires_at, CAST(NULL AS string) AS body,
+        'limit=2&status=approved&order_by=starts_at&order=asc' AS query""")
+    pairs = spark.createDataFrame([], "user_id string, conference_id string")
+    group = f"catalog-after-{ended}"
+    spark.sparkContext.setJobGroup(group, group)
+    rows, envelopes = pages.catalog_pages(request, confs, users, pairs)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    spark.sparkContext.setJobGroup("tests", "tests")
+    return sorted((r.rank, int(r.conference_id[-12:])) for r in rows.collect()), envelopes.first(), jobs
+
+
+@pytest.fixture(scope="module")
+def short_and_long_catalog(spark):
+    return _upcoming_after(spark, 10), _upcoming_after(spark, 3000)
+
+
+def test_catalog_pages_pass_over_ended_conferences(short_and_long_catalog):
+    (few, _, jobs), (many, _, jobs_of_many) = short_and_long_catalog
+    assert (few, many) == ([(1, 10), (2, 11)], [(1, 3000), (2, 3001)])
+    assert jobs_of_many <= jobs + 2  # not one more scan for every doubling of the catalog
