@@ -86,3 +86,9 @@ def test_catalog_pages_pass_over_ended_conferences(short_and_long_catalog):
     (few, _, jobs), (many, _, jobs_of_many) = short_and_long_catalog
     assert (few, many) == ([(1, 10), (2, 11)], [(1, 3000), (2, 3001)])
     assert jobs_of_many <= jobs + 2  # not one more scan for every doubling of the catalog
+
+
+def test_catalog_envelopes_pass_over_ended_conferences(short_and_long_catalog):
+    (_, few, jobs), (_, many, jobs_of_many) = short_and_long_catalog
+    assert (few.n_rows, few.has_more, many.n_rows, many.has_more) == (2, True, 2, True)
+    assert jobs_of_many <= jobs + 2
