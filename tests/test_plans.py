@@ -4,6 +4,7 @@ import contextlib
 import io
 
 from seatwise.plans import allocation, catalog, conflicts, quality
+from seatwise.sources.tables import read_table
 
 
 def _plan(df):
@@ -38,3 +39,10 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, medium):
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
     assert any("IsNull(deleted_at)" in line and "EqualTo(status,approved)" in line
                for line in pushed), pushed
+
+
+def test_registrations_are_dealt_by_user_once(spark, medium):
+    names = ["users", "conferences", "registrations"]
+    users, confs, regs = (read_table(spark, medium, name) for name in names)
+    for part in quality.ingest_registrations(regs, users, confs):
+        assert _plan(part).count("Exchange hashpartitioning(user_id") == 1
