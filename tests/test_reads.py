@@ -52,3 +52,12 @@ def test_recommended_conferences(spark, small, medium):
     for root in (small, medium):
         assert_same(recommendations.recommend_conferences_job(spark, root), root,
                     recommendations.RECOMMEND_CONFERENCES_SQL)
+
+
+def test_recommendations_from_many_blocks(spark, medium, monkeypatch):
+    monkeypatch.setattr(recommendations, "MIN_WIDTH", 2)
+    monkeypatch.setattr(recommendations, "GROUP_SEATS", 3000)
+    monkeypatch.setattr(recommendations, "SCORES_AT_ONCE", 100)
+    monkeypatch.setattr(recommendations, "BLOCK_CELLS", 1)
+    assert_same(recommendations.recommend_conferences_job(spark, medium), medium,
+                recommendations.RECOMMEND_CONFERENCES_SQL)
