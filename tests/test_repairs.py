@@ -73,3 +73,14 @@ def test_limits_and_empty_tables(spark, contended):
     with pytest.raises(RoundLimitExceeded):
         repairs.repair_registrations(*contended, max_rounds=1)
     assert repairs.repair_registrations(contended[0].limit(0), contended[1]).isEmpty()
+
+
+def test_chain_of_one_user_settles_at_once(spark):
+    """Each made-up conference overlaps the next, so every second one stays."""
+    confs = [(f"c{i:02}", "t", "d", "s", "s", "a", None, 5, T0 + dt.timedelta(hours=i), T0 + dt.timedelta(hours=i + 1),
+              "h", "approved", T0, T0, None) for i in range(30)]
+    regs = [("u", f"c{i:02}", T0 + dt.timedelta(minutes=i)) for i in range(30)]
+    judged = repairs.repair_registrations(spark.createDataFrame(regs, REGISTRATIONS),
+                                          spark.createDataFrame(confs, CONFERENCES), max_rounds=2)
+    kept = judged.where("error_code IS NULL").select("conference_id").collect()
+    assert sorted(r.conference_id for r in kept) == [f"c{i:02}" for i in range(0, 30, 2)]
