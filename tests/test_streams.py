@@ -6,10 +6,11 @@ import shutil
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from seatwise.plans import access, admissions, catalog, codes, metrics, session_replay
 from seatwise.sources.requests import parse_commands
-from seatwise.sources.tables import Tables
+from seatwise.sources.tables import API_REQUESTS, Tables
 from seatwise.streaming import commands as stream_commands
 from seatwise.streaming import counts as stream_counts
 from seatwise.streaming import replay as stream_replay
@@ -91,3 +92,20 @@ def test_admission_stream_equals_serial_batch(spark, small, split_root):
     got = stream_commands.run_commands_stream(spark, split_root, max_files_per_trigger=1)
     want = admissions.admit_registrations_job(spark, small)
     assert _rows(got, ["cmd_id", "error_code"]) == _rows(want, ["cmd_id", "error_code"])
+
+
+def test_requests_are_judged_in_the_partitions_of_the_session(spark, tmp_path):
+    spark.createDataFrame([], API_REQUESTS).write.parquet(str(tmp_path / "api_requests.parquet"))
+    seen = []
+
+    def judge(ready, current):
+        seen.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        return ready.selectExpr("cmd_id", "CAST(NULL AS string) AS error_code"), {}
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "31")
+    try:
+        stream_commands.judge_in_order(spark, str(tmp_path), "partitions", F.lit(True), {}, judge)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert seen and set(seen) == {"31"}
