@@ -25,6 +25,21 @@ def contains_pattern(text: Column) -> Column:
     return F.concat(F.lit("%"), clean_like_text(text), F.lit("%"))
 
 
+def pattern_grams(pattern: Column) -> Column:
+    """Pieces of at most three characters that every text matching a LIKE pattern
+    contains. Escaped characters and wildcards end a piece."""
+    plain = F.filter(F.split(pattern, r"(?s)\\.|[%_]"), lambda s: F.length(s) > 0)
+    return F.array_distinct(F.flatten(F.transform(plain, lambda s: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(s) - 2, F.lit(1))), lambda i: F.substring(s, i, F.lit(3))))))
+
+
+def text_grams(text: Column) -> Column:
+    """All pieces of one to three characters of a text."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    return F.array_distinct(F.flatten(F.transform(starts, lambda i: F.array(
+        *[F.substring(text, i, F.lit(n)) for n in (1, 2, 3)]))))
+
+
 def title_contains(title: Column, text: Column) -> Column:
     """Case-insensitive substring match, wildcards in ``text`` kept."""
     return F.like(F.lower(title), F.lower(contains_pattern(text)))

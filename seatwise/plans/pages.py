@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seatwise.functions.auth import token_error
 from seatwise.functions.ids import canonical_uuid, is_uuid
 from seatwise.functions.params import as_bool, as_int, bool_ok, cursor, int_ok, param, uuid_ok
-from seatwise.functions.patterns import contains_pattern
+from seatwise.functions.patterns import contains_pattern, pattern_grams, text_grams
 from seatwise.functions.times import parse_rfc3339
 from seatwise.operators.paging import seek_pages, window_pages
 from seatwise.operators.ranking import rank_within
@@ -251,29 +251,55 @@ def _join_host(requests: DataFrame, listed: DataFrame) -> DataFrame:
                     F.when(~F.col("_away"), F.col("key")).alias("_up"), F.when(F.col("_away"), F.col("key")).alias("_down")))
 
 
+def _by_term(requests: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Requests with the ``_term`` to look up, and conferences once for every term
+    they are listed under.
+
+    The term of a title search is that piece of its text which the fewest titles
+    contain. All conferences are listed under the empty term, for requests without
+    a title or with nothing but wildcards.
+    """
+    titled = requests.where(F.col("_title").isNotNull())
+    asked = titled.select("_title").distinct().select(
+        "_title", F.explode(pattern_grams(F.lower(contains_pattern(F.col("_title"))))).alias("_term")).checkpoint()
+    holding = (listed.select("conference_id", F.explode(text_grams(F.lower("title"))).alias("_term"))
+               .join(asked.select("_term").distinct(), "_term", "left_semi").distinct()).checkpoint()
+    sizes = holding.groupBy("_term").agg(F.count(F.lit(1)).alias("_size"))
+    rarest = (asked.join(sizes, "_term", "left").groupBy("_title")
+              .agg(F.min(F.struct(F.coalesce("_size", F.lit(0)), "_term"))["_term"].alias("_term"))).checkpoint()
+    terms = holding.join(rarest.select("_term").distinct(), "_term", "left_semi")
+    everything = F.lit("").alias("_term")
+    return (requests.where(F.col("_title").isNull()).select("*", everything).unionByName(
+                titled.join(rarest, "_title", "left").na.fill("", ["_term"])),
+            listed.select("*", everything).unionByName(listed.join(terms, "conference_id")))
+
+
 def _seek_catalog(requests: DataFrame, listed: DataFrame) -> DataFrame:
     """At least the ``limit + 1`` matching conferences nearest each request's
     cursor, if there are so many, found by scanning blocks of the catalog.
 
-    The conferences of one status are sorted by start and by id and cut into
-    blocks of ``SEEK_BLOCK``, each kept as one row. A small index holds the first
-    and last key of every block and the bounds of its times, so that a request
-    passes over all blocks that its cursor and times rule out. It reads the first
-    of the others; if its page is not full then, the next four, and so on. A scan
-    gives one row per request and block with the ids found, never a row per
+    The conferences of one status and term (see :func:`_by_term`) are sorted by start
+    and by id and cut into blocks of ``SEEK_BLOCK``, each kept as one row. A small
+    index holds the first and last key of every block and the bounds of its times,
+    so that a request passes over all blocks that its cursor and times rule out. It
+    reads the first of the others; if its page is not full then, the next four, and
+    so on. A scan gives one row per request and block with the ids found, never a row per
     conference looked at, and is written once.
     """
     checkpoint_root(requests.sparkSession)
-    sides = (listed.withColumn("_by_start", F.explode(F.array(F.lit(True), F.lit(False))))
+    requests, listed_by_term = _by_term(requests, listed)
+    lists = ["status", "_by_start", "_term"]
+    sides = (listed_by_term.withColumn("_by_start", F.explode(F.array(F.lit(True), F.lit(False))))
              .withColumn("_at", F.when(F.col("_by_start"), F.col("starts_at")))
-             .select(F.col("c_status").alias("status"), "_by_start", "_at", "conference_id", "title", "starts_at", "ends_at"))
-    ranked = rank_within(sides, ["status", "_by_start"], ["_at", "conference_id"], out="pos")
+             .select(F.col("c_status").alias("status"), "_by_start", "_term", "_at", "conference_id", "title", "starts_at",
+                     "ends_at"))
+    ranked = rank_within(sides, lists, ["_at", "conference_id"], out="pos")
     entry = F.struct("pos", F.struct(F.col("_at").alias("at"), F.col("conference_id").alias("id")).alias("key"),
                      "title", "starts_at", "ends_at")
-    blocks = (ranked.groupBy("status", "_by_start", F.floor(F.col("pos") / SEEK_BLOCK).alias("blk"))
+    blocks = (ranked.groupBy(*lists, F.floor(F.col("pos") / SEEK_BLOCK).alias("blk"))
               .agg(F.array_sort(F.collect_list(entry)).alias("entries"), F.min("starts_at").alias("first_start"),
                    F.max("starts_at").alias("last_start"), F.max("ends_at").alias("last_end"))).checkpoint()
-    index = blocks.groupBy("status", "_by_start").agg(F.array_sort(F.collect_list(F.struct(
+    index = blocks.groupBy(*lists).agg(F.array_sort(F.collect_list(F.struct(
         "blk", F.col("entries")[0]["key"].alias("lo"), F.element_at("entries", -1)["key"].alias("hi"),
         "first_start", "last_start", "last_end"))).alias("_index")).checkpoint()
 
@@ -288,17 +314,23 @@ def _seek_catalog(requests: DataFrame, listed: DataFrame) -> DataFrame:
     def in_seek_order(found: Column) -> Column:
         return F.when(F.col("_away"), F.reverse(found)).otherwise(found)
 
+    def with_index(reqs: DataFrame) -> DataFrame:
+        # Most requests look at the few lists of the empty term.
+        every, some = F.col("_term") == "", F.col("_term") != ""
+        return reqs.where(every).join(F.broadcast(index.where(every)), lists).unionByName(
+            reqs.where(some).join(index.where(some), lists))
+
     open_ = requests.withColumn("_read", F.lit(None).cast("long")).withColumn("_have", F.lit(0).cast("long"))
     found, width = None, 1
     while True:
-        ahead = (open_.join(F.broadcast(index), ["status", "_by_start"])
+        ahead = (with_index(open_)
                  .withColumn("_next", F.slice(in_seek_order(F.filter("_index", may_match)), 1, width + 1)["blk"])
                  .drop("_index").where(F.size("_next") > 0)
                  .withColumn("_more", F.size("_next") > width).withColumn("_next", F.slice("_next", 1, width))
                  .withColumn("_read", F.element_at("_next", -1))).checkpoint()
         if ahead.isEmpty():
             break
-        hits = (ahead.withColumn("blk", F.explode("_next")).join(blocks, ["status", "_by_start", "blk"])
+        hits = (ahead.withColumn("blk", F.explode("_next")).join(blocks, [*lists, "blk"])
                 .select("cmd_id", "limit", "_backward", "_away", F.slice(in_seek_order(F.filter(
                     "entries", lambda e: _passes(e.getField))), F.lit(1), F.col("limit").cast("int") + 1).alias("_hits"))
                 .where(F.size("_hits") > 0)

@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from seatwise.functions.patterns import pattern_grams, text_grams
 from seatwise.plans import pages
 from tests import page_loops as ref
 
@@ -55,19 +57,20 @@ def test_schedule_pages_equal_one_at_a_time(spark, medium):
     assert got == sorted(rows)
 
 
-def _upcoming_after(spark, ended):
+def _upcoming_after(spark, ended, title="'Talk'", more=""):
     """Pages and envelopes of one request for the next two conferences, and the number
-    of Spark jobs they took, in a made-up catalog where ``ended`` others are over."""
+    of Spark jobs they took, in a made-up catalog where ``ended`` others are over.
+    ``title`` is an expression of their number, and ``more`` is added to the query."""
     confs = spark.range(ended + 3).selectExpr(
-        "concat('018b0000-0000-7000-8000-', lpad(id, 12, '0')) AS id", "'Talk' AS title", "'approved' AS status",
+        "concat('018b0000-0000-7000-8000-', lpad(id, 12, '0')) AS id", f"{title} AS title", "'approved' AS status",
         "10 AS seats", f"timestampadd(HOUR, id - {ended}, timestamp'2024-01-16 12:00:00') AS starts_at",
         "'018a0000-0000-7000-8000-000000000000' AS host_id", "CAST(NULL AS timestamp) AS deleted_at").selectExpr(
         "*", "timestampadd(MINUTE, 30, starts_at) AS ends_at")
     users = spark.sql("SELECT '018a0000-0000-7000-8000-000000000000' AS id, 'Host' AS name")
-    request = spark.sql("""SELECT 1L AS cmd_id, timestamp'2024-01-16 12:00:00' AS ts, 'GET' AS method,
+    request = spark.sql(f"""SELECT 1L AS cmd_id, timestamp'2024-01-16 12:00:00' AS ts, 'GET' AS method,
         '/api/v1/conferences' AS route, '/api/v1/conferences' AS path, 'u' AS requester_id, 'admin' AS requester_role,
         timestamp'2025-01-01' AS token_expires_at, CAST(NULL AS string) AS body,
-        'limit=2&status=approved&order_by=starts_at&order=asc' AS query""")
+        'limit=2&status=approved&order_by=starts_at&order=asc{more}' AS query""")
     pairs = spark.createDataFrame([], "user_id string, conference_id string")
     group = f"catalog-after-{ended}"
     spark.sparkContext.setJobGroup(group, group)
@@ -92,3 +95,20 @@ def test_catalog_envelopes_pass_over_ended_conferences(short_and_long_catalog):
     (_, few, jobs), (_, many, jobs_of_many) = short_and_long_catalog
     assert (few.n_rows, few.has_more, many.n_rows, many.has_more) == (2, True, 2, True)
     assert jobs_of_many <= jobs + 2
+
+
+def test_title_search_passes_over_conferences_without_its_text(spark):
+    jobs = []
+    for ended in (10, 3000):
+        rows, envelope, n = _upcoming_after(spark, ended, f"IF(id = {ended - 2}, 'A quiet hour', 'Talk')",
+                                            "&include_past=true&title=QUI_T")
+        assert (rows, envelope.n_rows, envelope.has_more) == ([(1, ended - 2)], 1, False)
+        jobs.append(n)
+    assert jobs[1] <= jobs[0] + 2  # no scan after scan of titles that cannot match
+
+
+def test_pieces_of_a_pattern_are_pieces_of_what_it_matches(spark):
+    found = spark.createDataFrame([(r"%100\% sn_ke%", "a 100% snake"), ("%é_%", "éa"), ("%_%", "x")], "p string, t string").select(
+        pattern_grams(F.col("p")).alias("p"), text_grams(F.col("t")).alias("t")).collect()
+    assert [sorted(r.p) for r in found] == [[" sn", "100", "ke"], ["é"], []]
+    assert all(set(r.p) <= set(r.t) for r in found)
