@@ -109,3 +109,11 @@ def test_requests_are_judged_in_the_partitions_of_the_session(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert seen and set(seen) == {"31"}
+
+
+def test_reads_are_not_held_for_judging(spark, small, monkeypatch):
+    asked = []
+    monkeypatch.setattr(stream_commands, "judge_in_order", lambda spark, root, label, wanted, *more: asked.append(wanted))
+    stream_commands.apply_request_log_stream(spark, small)
+    held = Tables(spark, small).raw("api_requests").where(asked[0])
+    assert {r.method for r in held.select("method").distinct().collect()} == {"POST", "PATCH", "DELETE"}
